@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from stay_analytics.plans import reports
+from stay_analytics.plans import markets, reports
 
-_MODULES = [reports]
+_MODULES = [reports, markets]
 
 
 def _collect() -> dict:
