@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from stay_analytics.plans import markets, reports
+from stay_analytics.plans import batch, checks, markets, reports
 
-_MODULES = [reports, markets]
+_MODULES = [reports, markets, checks, batch]
 
 
 def _collect() -> dict:
