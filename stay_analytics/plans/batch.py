@@ -23,21 +23,7 @@ from stay_analytics.session import run_folder
 from stay_analytics.sources import sinks
 from stay_analytics.sources.tables import Sources
 
-GOLD_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()),
-    T.StructField("suburb_norm", T.StringType()),
-    T.StructField("bedrooms", T.IntegerType()),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("n_listings", T.IntegerType()),
-    T.StructField("adr_median", T.DecimalType(10, 2)),
-    T.StructField("adr_p25", T.DecimalType(10, 2)),
-    T.StructField("adr_p75", T.DecimalType(10, 2)),
-    T.StructField("occupancy_est", T.DecimalType(5, 4)),
-    T.StructField("revpar_est", T.DecimalType(10, 2)),
-    T.StructField("low_sample", T.BooleanType()),
-    T.StructField("source_wave_date", T.DateType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
+GOLD_SCHEMA = market.GOLD_SCHEMA
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
