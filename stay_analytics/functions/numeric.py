@@ -32,3 +32,16 @@ def pearson(y: Column, x: Column) -> Column:
     ``try_divide`` yields null. Aggregate expression; use inside ``agg``.
     """
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
+def mean_rounded(col: Column | str, digits: int = 0) -> Column:
+    """Mean of non-null values rounded half away from zero, computed exactly.
+
+    Values are summed as DECIMAL, so the result does not depend on the order
+    in which partitions are combined, and a mean that sits exactly on a half
+    (4.605 from ratings 4.60 and 4.61) rounds up as decimal arithmetic says,
+    rather than as its nearest binary double happens to fall. Aggregate
+    expression; returns a double.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.round(F.avg(col.cast("decimal(30,10)")), digits).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.config import COST_CELL_MIN, DEFAULT_ASSUMPTIONS, Assumptions
-from stay_analytics.functions.numeric import round_half_away
+from stay_analytics.functions.numeric import mean_rounded
 from stay_analytics.functions.text import normalise_suburb
 
 
@@ -36,9 +36,9 @@ def cost_by_suburb_bedrooms(ads: DataFrame, minimum: int = COST_CELL_MIN) -> Dat
         .groupBy("city", F.col("suburb_norm").alias("suburb"), "bedrooms")
         .agg(
             F.count(F.lit(1)).alias("n_listings"),
-            round_half_away(F.avg("sale_price"), 0).alias("avg_sale_price_brl"),
-            round_half_away(F.avg("usable_area"), 0).alias("avg_usable_area_m2"),
-            round_half_away(F.avg("price_per_m2"), 0).alias("avg_price_per_m2_brl"),
+            mean_rounded("sale_price", 0).alias("avg_sale_price_brl"),
+            mean_rounded("usable_area", 0).alias("avg_usable_area_m2"),
+            mean_rounded("price_per_m2", 0).alias("avg_price_per_m2_brl"),
         )
         .where(F.col("n_listings") >= minimum)
     )
@@ -49,7 +49,7 @@ def condo_fee_by_suburb(ads: DataFrame) -> DataFrame:
     return (
         ads.where(is_sale(F.col("business_types")) & (F.col("monthly_condo_fee") > 0))
         .groupBy("city", normalise_suburb(F.col("suburb")).alias("suburb"))
-        .agg(round_half_away(F.avg("monthly_condo_fee"), 0).alias("avg_condo_fee_brl"))
+        .agg(mean_rounded("monthly_condo_fee", 0).alias("avg_condo_fee_brl"))
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stay_analytics.config import CORRELATION_MIN_ROWS, RELIABILITY_MIN
-from stay_analytics.functions.numeric import pearson, round_half_away
+from stay_analytics.functions.numeric import mean_rounded, pearson, round_half_away
 
 
 def wave_with_location(wave: DataFrame, location: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def revenue_by_suburb(wave: DataFrame, location: DataFrame, minimum: int = RELIA
         .groupBy("city", "suburb")
         .agg(
             F.count_distinct("airbnb_listing_id").alias("n_listings_priced"),
-            round_half_away(F.avg("price"), 0).alias("adr_brl"),
+            mean_rounded("price", 0).alias("adr_brl"),
             round_half_away(F.median("price"), 0).alias("median_adr_brl"),
         )
         .withColumn("reliable", F.col("n_listings_priced") >= minimum)
@@ -68,9 +68,9 @@ def revenue_by_bedrooms_type(wave: DataFrame, details: DataFrame,
         .groupBy("city", "listing_type", "number_of_bedrooms")
         .agg(
             F.count_distinct("airbnb_listing_id").alias("n_listings_priced"),
-            round_half_away(F.avg("price"), 0).alias("adr_brl"),
-            round_half_away(F.avg("number_of_reviews"), 1).alias("avg_reviews"),
-            round_half_away(F.avg("star_rating"), 2).alias("avg_star_rating"),
+            mean_rounded("price", 0).alias("adr_brl"),
+            mean_rounded("number_of_reviews", 1).alias("avg_reviews"),
+            mean_rounded("star_rating", 2).alias("avg_star_rating"),
         )
         .withColumn("reliable", F.col("n_listings_priced") >= minimum)
     )
@@ -84,7 +84,7 @@ def revenue_by_suburb_bedrooms(wave: DataFrame, details: DataFrame, location: Da
         .groupBy("city", "suburb", "number_of_bedrooms")
         .agg(
             F.count_distinct("airbnb_listing_id").alias("n_listings_priced"),
-            round_half_away(F.avg("price"), 0).alias("adr_brl"),
+            mean_rounded("price", 0).alias("adr_brl"),
         )
         .withColumn("reliable", F.col("n_listings_priced") >= minimum)
     )
@@ -99,11 +99,11 @@ def demand_by_suburb(details: DataFrame, location: DataFrame, host: DataFrame) -
     )
     return rows.groupBy("city", "suburb").agg(
         F.count(F.lit(1)).alias("n_listings_total"),
-        round_half_away(F.avg("number_of_reviews"), 1).alias("avg_reviews"),
-        round_half_away(F.avg(F.coalesce(F.col("is_superhost"), F.lit(False)).cast("int")), 2).alias(
+        mean_rounded("number_of_reviews", 1).alias("avg_reviews"),
+        mean_rounded(F.coalesce(F.col("is_superhost"), F.lit(False)).cast("int"), 2).alias(
             "pct_superhost"
         ),
-        round_half_away(F.avg("star_rating"), 2).alias("avg_star_rating"),
+        mean_rounded("star_rating", 2).alias("avg_star_rating"),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stay_analytics.config import DEFAULT_ASSUMPTIONS, DEFAULT_WAVE_DAY, Assumptions
@@ -60,6 +61,27 @@ def _gold(method):
     return wrapper
 
 
+def _cached(method):
+    """Like ``_memo``, and keep the tiny derived result in the cache.
+
+    For model tables computed from already materialized gold tables: one row
+    per suburb, scenario or year. Caching avoids recomputing them for every
+    branch of the answer document; a lost block is recomputed from the
+    (short) lineage.
+    """
+    memo = _memo(method)
+
+    def wrapper(self):
+        df = memo(self)
+        if not df.is_cached:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
+    wrapper.__name__ = memo.__name__
+    wrapper.__doc__ = memo.__doc__
+    return wrapper
+
+
 class WaveInputs:
     """The silver inputs shared by the wave metrics and the investment model."""
 
@@ -103,11 +125,11 @@ class WaveInputs:
     def global_adr(self) -> DataFrame:
         return metrics.global_adr(self.wave())
 
-    @_memo
+    @_cached
     def by_bedrooms(self) -> DataFrame:
         return metrics.adr_by_bedrooms(self.by_type())
 
-    @_memo
+    @_cached
     def terciles(self) -> DataFrame:
         return metrics.review_terciles(self.demand())
 
@@ -127,24 +149,24 @@ class ModelInputs(WaveInputs):
         super().__init__(spark, source_dir, wave_day)
         self.a = assumptions
 
-    @_memo
+    @_cached
     def adr(self) -> DataFrame:
         return investment.estimate_adr(self.by_suburb(), self.by_suburb_bedrooms(), self.by_bedrooms(),
                                        self.global_adr(), self.a)
 
-    @_memo
+    @_cached
     def cost(self) -> DataFrame:
         return investment.estimate_cost_per_m2(self.by_suburb(), self.cost_cells(), self.a)
 
-    @_memo
+    @_cached
     def fee(self) -> DataFrame:
         return investment.estimate_condo_fee(self.by_suburb(), self.condo_fees())
 
-    @_memo
+    @_cached
     def bands(self) -> DataFrame:
         return investment.occupancy_band(self.by_suburb(), self.demand(), self.terciles(), self.a)
 
-    @_memo
+    @_cached
     def units(self) -> DataFrame:
         return investment.scenario_units(self.by_suburb(), self.adr(), self.cost(), self.fee(), self.a)
 
@@ -152,19 +174,19 @@ class ModelInputs(WaveInputs):
     def flows(self) -> DataFrame:
         return investment.annual_cashflows(self.units(), self.bands(), self.a)
 
-    @_memo
+    @_cached
     def roi(self) -> DataFrame:
         return investment.project_roi(self.flows())
 
-    @_memo
+    @_cached
     def best_mix(self) -> DataFrame:
         return investment.best_mix_per_suburb(self.roi(), self.a)
 
-    @_memo
+    @_cached
     def best_revenue(self) -> DataFrame:
         return metrics.best_revenue_suburb(self.by_suburb())
 
-    @_memo
+    @_cached
     def best_build(self) -> DataFrame:
         return investment.best_build_suburb(self.best_mix(), self.by_suburb(), self.best_revenue())
 
