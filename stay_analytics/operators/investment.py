@@ -6,12 +6,14 @@ place the suburb in an occupancy band, project three years of revenue,
 operating cost and return for each bedroom mix, and choose the best mix and
 the best suburb to build in.
 
-Everything is a join between small per-cut tables (one row per suburb,
-bedroom count or market), so the model adds no pass over the fact rows.
-Fixed grids (bedroom counts, mixes, years, sensitivity cases) are
-generated with ``explode`` over literal arrays, never with a cross join.
-Fallbacks test whether a row exists (a match marker), not whether its value
-is null.
+The model's inputs are gathered once, by ``candidate_inputs``, into one
+small table with a row per candidate suburb and bedroom count (ADR, build
+cost, fee and occupancy band with the source of each estimate). Everything
+after that is derived from this table with ``explode`` over the fixed grids
+(bedroom mixes, years, sensitivity cases), one grouped sum and a few
+windows over per-suburb rows, never with a cross join and without another
+pass over the fact rows. Fallbacks test whether a row exists (a match
+marker), not whether its value is null.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from stay_analytics.functions.numeric import round_half_even
 from stay_analytics.operators.metrics import nearest_rank_terciles
 
 ROI_COLUMNS = ["year", "revenue_brl", "opex_brl", "noi_brl", "investment_brl", "roi_pct"]
+CELL = ["city", "suburb", "bedrooms"]
 
 
 def _int_array(values) -> Column:
@@ -47,73 +50,69 @@ def candidate_bedrooms(cands: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -
     return cands.withColumn("bedrooms", F.explode(_int_array(a.bedrooms)))
 
 
-def estimate_adr(by_suburb: DataFrame, by_suburb_bedrooms: DataFrame, by_bedrooms: DataFrame,
-                 global_adr: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """Nightly rate per candidate suburb and bedroom count.
+# Input lookups: each is a small per-cut table with a match marker. ------------
 
-    A reliable suburb x bedrooms cell gives its own ADR. Otherwise the
-    market's ADR for that bedroom count (or the wave's global ADR when the
-    market has no such row) is scaled by the suburb's premium over the global
-    ADR and rounded half to even.
-    """
-    cells = by_suburb_bedrooms.where(F.col("reliable")).select(
+def _adr_cells(by_suburb_bedrooms: DataFrame) -> DataFrame:
+    return by_suburb_bedrooms.where(F.col("reliable")).select(
         "city", "suburb", F.col("number_of_bedrooms").cast("int").alias("bedrooms"),
         F.col("adr_brl").alias("_cell_adr"), F.lit(True).alias("_cell"),
     )
-    beds = by_bedrooms.where(F.col("number_of_bedrooms").isNotNull()).select(
+
+
+def _bedroom_adrs(by_bedrooms: DataFrame) -> DataFrame:
+    return by_bedrooms.where(F.col("number_of_bedrooms").isNotNull()).select(
         "city", F.col("number_of_bedrooms").cast("int").alias("bedrooms"),
         F.col("adr_brl").alias("_bed_adr"), F.lit(True).alias("_bed"),
     )
-    grid = (
-        candidate_bedrooms(candidates(by_suburb), a)
-        .join(cells, ["city", "suburb", "bedrooms"], "left")
-        .join(beds, ["city", "bedrooms"], "left")
-        .join(global_adr.select("city", "global_adr"), "city", "left")
+
+
+def _cost_lookups(cost_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cells = cost_cells.select(
+        "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"),
+        F.col("avg_price_per_m2_brl").alias("_cost_cell"), F.lit(True).alias("_cost_found"),
     )
+    market = cost_cells.groupBy("city").agg(F.avg("avg_price_per_m2_brl").alias("_cost_market"))
+    return cells, market
+
+
+def _fee_lookups(condo_fees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cells = condo_fees.select(
+        "city", "suburb", F.col("avg_condo_fee_brl").alias("_fee_cell"), F.lit(True).alias("_fee_found")
+    )
+    market = condo_fees.groupBy("city").agg(F.avg("avg_condo_fee_brl").alias("_fee_market"))
+    return cells, market
+
+
+# Estimate expressions over the joined lookups. --------------------------------
+
+def _adr_value() -> Column:
     base = F.when(F.col("_bed"), F.col("_bed_adr")).otherwise(F.col("global_adr"))
     scaled = round_half_even(base * F.try_divide(F.col("suburb_adr"), F.col("global_adr")), 0)
-    return grid.select(
-        "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"),
-        F.when(F.col("_cell"), F.col("_cell_adr")).otherwise(scaled).alias("adr"),
+    return F.when(F.col("_cell"), F.col("_cell_adr")).otherwise(scaled)
+
+
+def _adr_source() -> Column:
+    return (
         F.when(F.col("_cell"), F.lit("cell"))
         .when(F.col("_bed"), F.lit("scaled_bedrooms"))
         .otherwise(F.lit("scaled_global"))
-        .alias("source"),
     )
 
 
-def estimate_cost_per_m2(by_suburb: DataFrame, cost_cells: DataFrame,
-                         a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """Sale value per m2 per candidate cell; else the market's mean of cells."""
-    cells = cost_cells.select(
-        "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"),
-        F.col("avg_price_per_m2_brl").alias("_cell_cost"), F.lit(True).alias("_cell"),
-    )
-    market = cost_cells.groupBy("city").agg(F.avg("avg_price_per_m2_brl").alias("_market_cost"))
-    grid = (
-        candidate_bedrooms(candidates(by_suburb), a)
-        .join(cells, ["city", "suburb", "bedrooms"], "left")
-        .join(market, "city", "left")
-    )
-    return grid.select(
-        "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"),
-        F.when(F.col("_cell"), F.col("_cell_cost")).otherwise(F.col("_market_cost")).alias("cost_per_m2"),
-        F.when(F.col("_cell"), F.lit("cell")).otherwise(F.lit("market_mean")).alias("source"),
-    )
+def _cost_value() -> Column:
+    return F.when(F.col("_cost_found"), F.col("_cost_cell")).otherwise(F.col("_cost_market"))
 
 
-def estimate_condo_fee(by_suburb: DataFrame, condo_fees: DataFrame) -> DataFrame:
-    """Monthly condo fee per candidate suburb; else the market's mean fee."""
-    fees = condo_fees.select(
-        "city", "suburb", F.col("avg_condo_fee_brl").alias("_fee"), F.lit(True).alias("_found")
-    )
-    market = condo_fees.groupBy("city").agg(F.avg("avg_condo_fee_brl").alias("_market_fee"))
-    grid = candidates(by_suburb).join(fees, ["city", "suburb"], "left").join(market, "city", "left")
-    return grid.select(
-        "city", "suburb",
-        F.when(F.col("_found"), F.col("_fee")).otherwise(F.col("_market_fee")).alias("condo_fee"),
-        F.when(F.col("_found"), F.lit("suburb")).otherwise(F.lit("market_mean")).alias("source"),
-    )
+def _cost_source() -> Column:
+    return F.when(F.col("_cost_found"), F.lit("cell")).otherwise(F.lit("market_mean"))
+
+
+def _fee_value() -> Column:
+    return F.when(F.col("_fee_found"), F.col("_fee_cell")).otherwise(F.col("_fee_market"))
+
+
+def _fee_source() -> Column:
+    return F.when(F.col("_fee_found"), F.lit("suburb")).otherwise(F.lit("market_mean"))
 
 
 def band(n: Column, reviews: Column, p33: Column, p66: Column, a: Assumptions = DEFAULT_ASSUMPTIONS) -> Column:
@@ -125,51 +124,100 @@ def band(n: Column, reviews: Column, p33: Column, p66: Column, a: Assumptions =
     )
 
 
-def occupancy_band(by_suburb: DataFrame, demand: DataFrame, terciles: DataFrame,
-                   a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """Base occupancy per candidate suburb; a missing demand row gives low."""
-    grid = (
-        candidates(by_suburb)
+def _band_value(a: Assumptions) -> Column:
+    return band(F.col("n_listings_priced"), F.col("avg_reviews"), F.col("reviews_p33"), F.col("reviews_p66"), a)
+
+
+def candidate_inputs(by_suburb: DataFrame, by_suburb_bedrooms: DataFrame, by_bedrooms: DataFrame,
+                     global_adr: DataFrame, cost_cells: DataFrame, condo_fees: DataFrame, demand: DataFrame,
+                     terciles: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Every model input per candidate suburb and bedroom count, in one table.
+
+    Each gold table enters the plan once; the result has one row per
+    candidate suburb and bedroom count and is worth materializing before the
+    model reads it many times.
+    """
+    cost_cell, cost_market = _cost_lookups(cost_cells)
+    fee_cell, fee_market = _fee_lookups(condo_fees)
+    rows = (
+        candidate_bedrooms(candidates(by_suburb), a)
+        .join(_adr_cells(by_suburb_bedrooms), CELL, "left")
+        .join(_bedroom_adrs(by_bedrooms), ["city", "bedrooms"], "left")
+        .join(global_adr.select("city", "global_adr"), "city", "left")
+        .join(cost_cell, CELL, "left")
+        .join(cost_market, "city", "left")
+        .join(fee_cell, ["city", "suburb"], "left")
+        .join(fee_market, "city", "left")
         .join(demand.select("city", "suburb", "avg_reviews"), ["city", "suburb"], "left")
         .join(terciles, "city", "left")
     )
-    return grid.select(
-        "city", "suburb", "n_listings_priced", "avg_reviews",
-        band(F.col("n_listings_priced"), F.col("avg_reviews"), F.col("reviews_p33"), F.col("reviews_p66"), a)
-        .alias("base_occupancy"),
+    return rows.select(
+        "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"), "suburb_adr", "n_listings_priced",
+        "avg_reviews",
+        _adr_value().alias("adr"), _adr_source().alias("adr_source"),
+        _cost_value().alias("cost_per_m2"), _cost_source().alias("cost_source"),
+        _fee_value().alias("condo_fee"), _fee_source().alias("fee_source"),
+        _band_value(a).alias("base_occupancy"),
     )
 
 
+# Single estimates: views of the inputs table. -----------------------------------
+
+def estimate_adr(inputs: DataFrame) -> DataFrame:
+    """Nightly rate per candidate suburb and bedroom count.
+
+    A reliable suburb x bedrooms cell gives its own ADR. Otherwise the
+    market's ADR for that bedroom count (or the wave's global ADR when the
+    market has no such row) is scaled by the suburb's premium over the global
+    ADR and rounded half to even.
+    """
+    return inputs.select(*CELL, "adr", F.col("adr_source").alias("source"))
+
+
+def estimate_cost_per_m2(inputs: DataFrame) -> DataFrame:
+    """Sale value per m2 per candidate cell; else the market's mean of cells."""
+    return inputs.select(*CELL, "cost_per_m2", F.col("cost_source").alias("source"))
+
+
+def estimate_condo_fee(inputs: DataFrame) -> DataFrame:
+    """Monthly condo fee per candidate suburb; else the market's mean fee."""
+    return inputs.select("city", "suburb", "condo_fee", F.col("fee_source").alias("source")).distinct()
+
+
+def occupancy_band(inputs: DataFrame) -> DataFrame:
+    """Base occupancy per candidate suburb; a missing demand row gives low."""
+    return inputs.select("city", "suburb", "n_listings_priced", "avg_reviews", "base_occupancy").distinct()
+
+
+# Projection. -----------------------------------------------------------------------
+
 def _mix_entries(a: Assumptions) -> Column:
     return F.array(*[
-        F.struct(
-            F.lit(name).alias("scenario"), F.lit(i).alias("scenario_order"),
-            F.lit(b).alias("bedrooms"), F.lit(u).alias("units"),
-        )
-        for i, (name, mix) in enumerate(a.mixes)
+        F.struct(F.lit(name).alias("scenario"), F.lit(b).alias("bedrooms"), F.lit(u).alias("units"))
+        for name, mix in a.mixes
         for b, u in mix
     ])
 
 
-def scenario_units(by_suburb: DataFrame, adr: DataFrame, cost: DataFrame, fee: DataFrame,
-                   a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """Unit rows per candidate suburb, mix scenario and bedrooms."""
-    grid = candidates(by_suburb).select("city", "suburb", F.explode(_mix_entries(a)).alias("_m")).select(
-        "city", "suburb", "_m.scenario", "_m.bedrooms", "_m.units"
-    )
-    return (
-        grid.join(adr.select("city", "suburb", "bedrooms", "adr"), ["city", "suburb", "bedrooms"], "left")
-        .join(cost.select("city", "suburb", "bedrooms", "cost_per_m2"), ["city", "suburb", "bedrooms"], "left")
-        .join(fee.select("city", "suburb", "condo_fee"), ["city", "suburb"], "left")
-        .select(
-            "city", "suburb", "scenario", F.col("bedrooms").cast("int").alias("bedrooms"),
-            F.col("units").cast("int").alias("units"), "adr",
-            _lookup(a.unit_area_m2, F.col("bedrooms"), "double").alias("area_m2"),
-            "cost_per_m2", "condo_fee",
-        )
+def scenario_units(inputs: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Unit rows per candidate suburb, mix scenario and bedrooms.
+
+    Each input row (one bedroom count) takes the mix entries for its bedroom
+    count, so no join is needed. Keeps the suburb's ADR and occupancy band
+    for the projection.
+    """
+    rows = inputs.select("*", F.explode(_mix_entries(a)).alias("_m")).where(F.col("_m.bedrooms") == F.col("bedrooms"))
+    return rows.select(
+        "city", "suburb", F.col("_m.scenario").alias("scenario"), "bedrooms",
+        F.col("_m.units").cast("int").alias("units"), "adr",
+        _lookup(a.unit_area_m2, F.col("bedrooms"), "double").alias("area_m2"),
+        "cost_per_m2", "condo_fee", "suburb_adr", F.col("base_occupancy").alias("occupancy"),
     )
 
 
+UNIT_COLUMNS = ["city", "suburb", "scenario", "bedrooms", "units", "adr", "area_m2", "cost_per_m2", "condo_fee"]
+
+
 def _years(a: Assumptions) -> Column:
     growth = dict(a.adr_growth)
     return F.array(*[
@@ -178,17 +226,14 @@ def _years(a: Assumptions) -> Column:
     ])
 
 
-def cashflows(units: DataFrame, occupancy: DataFrame, keys: list[str],
-              a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def cashflows(units: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """Unrounded yearly revenue, opex and investment per unit row.
 
-    ``occupancy`` holds one ``occupancy`` value per (city, suburb, *keys).
-    Revenue multiplies in the model's order, (adr x growth) x (occ x ramp) x
-    365 x units, because results that sit on a half depend on it.
+    ``units`` carries an ``occupancy`` column. Revenue multiplies in the
+    model's order, (adr x growth) x (occ x ramp) x 365 x units, because
+    results that sit on a half depend on it. Other columns are kept.
     """
-    rows = units.join(occupancy, ["city", "suburb"], "left").select(
-        "*", F.explode(_years(a)).alias("_y")
-    )
+    rows = units.select("*", F.explode(_years(a)).alias("_y"))
     revenue = (
         (F.col("adr") * F.col("_y.growth")) * (F.col("occupancy") * F.col("_y.ramp")) * F.lit(365)
         * F.col("units")
@@ -204,17 +249,30 @@ def cashflows(units: DataFrame, occupancy: DataFrame, keys: list[str],
         .withColumn("revenue", revenue)
         .withColumn("opex", opex)
         .withColumn("investment", investment)
-        .select("city", *keys, "suburb", "scenario", "bedrooms", "year", "revenue", "opex", "investment")
+        .drop("_y")
     )
 
 
-def annual_cashflows(units: DataFrame, bands: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    occ = bands.select("city", "suburb", F.col("base_occupancy").alias("occupancy"))
-    return cashflows(units, occ, [], a)
+def annual_cashflows(units: DataFrame, bands: DataFrame | None = None,
+                     a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Per unit row and year: revenue, opex and investment, unrounded.
+
+    Occupancy comes from ``units.occupancy`` or, if given, from ``bands``.
+    """
+    if bands is not None:
+        units = units.select(*UNIT_COLUMNS).join(
+            bands.select("city", "suburb", F.col("base_occupancy").alias("occupancy")), ["city", "suburb"], "left"
+        )
+    flows = cashflows(units, a)
+    return flows.select("city", "suburb", "scenario", "bedrooms", "year", "revenue", "opex", "investment")
 
 
 def rounded_projection(flows: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum unit rows per scenario and year, then round last."""
+    """Sum unit rows per ``keys`` and year, then round last.
+
+    ``keys`` may include columns that are constant within a scenario (the
+    suburb's ADR or occupancy) to carry them along without a join.
+    """
     sums = flows.groupBy(*keys, "year").agg(
         F.sum("revenue").alias("_r"), F.sum("opex").alias("_o"), F.sum("investment").alias("_i")
     )
@@ -229,87 +287,106 @@ def rounded_projection(flows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def project_roi(flows: DataFrame) -> DataFrame:
+def scenario_projection(units: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Yearly projection per suburb and scenario, with the suburb's ADR and band."""
+    return rounded_projection(
+        cashflows(units, a), ["city", "suburb", "scenario", "suburb_adr", "occupancy"]
+    )
+
+
+def project_roi(flows_or_projection: DataFrame) -> DataFrame:
     """Yearly revenue, opex, NOI, investment and ROI per suburb and scenario."""
-    return rounded_projection(flows, ["city", "suburb", "scenario"])
+    df = flows_or_projection
+    if "revenue" in df.columns:
+        df = rounded_projection(df, ["city", "suburb", "scenario"])
+    return df.select("city", "suburb", "scenario", *ROI_COLUMNS)
 
 
 def _scenario_rank(a: Assumptions) -> Column:
     return F.array_position(F.array(*[F.lit(n) for n, _ in a.mixes]), F.col("scenario"))
 
 
-def best_mix_per_suburb(roi: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def best_mix_per_suburb(roi: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS, keep: list[str] | None = None) -> DataFrame:
     """Per candidate suburb, the mix with the highest final-year ROI.
 
     Ties go to the mix declared first. One window partition holds one
-    suburb's few scenarios.
+    suburb's few scenarios. ``keep`` names extra columns to carry along.
     """
     w = Window.partitionBy("city", "suburb").orderBy(F.desc_nulls_last("roi_pct"), _scenario_rank(a))
     return (
         roi.where(F.col("year") == a.final_year)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
-        .select("city", "suburb", F.col("scenario").alias("chosen_mix"), F.col("roi_pct").alias("roi_2027_pct"))
+        .select("city", "suburb", F.col("scenario").alias("chosen_mix"), F.col("roi_pct").alias("roi_2027_pct"),
+                *(keep or []))
     )
 
 
-def best_build_suburb(best_mix: DataFrame, by_suburb: DataFrame, best_revenue: DataFrame) -> DataFrame:
-    """Per market, the suburb whose best mix has the highest final-year ROI."""
-    w = Window.partitionBy("city").orderBy(
-        F.desc_nulls_last("roi_2027_pct"), F.desc_nulls_last("_adr"), F.asc("suburb")
-    )
-    best = (
-        best_mix.join(by_suburb.select("city", "suburb", F.col("adr_brl").alias("_adr")), ["city", "suburb"], "left")
+def best_revenue_suburb(inputs: DataFrame) -> DataFrame:
+    """Per market, the candidate suburb with the highest rounded ADR."""
+    suburbs = inputs.select("city", "suburb", "suburb_adr", "n_listings_priced").distinct()
+    w = Window.partitionBy("city").orderBy(F.desc("suburb_adr"), F.desc("n_listings_priced"), F.asc("suburb"))
+    return (
+        suburbs.where(F.col("suburb_adr").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
+        .select("city", "suburb", F.col("suburb_adr").alias("adr_brl"), "n_listings_priced")
+    )
+
+
+def best_build_suburb(best_mix: DataFrame, best_revenue: DataFrame) -> DataFrame:
+    """Per market, the suburb whose best mix has the highest final-year ROI.
+
+    ``best_mix`` carries each suburb's ADR (``suburb_adr``) for the tie-break.
+    """
+    w = Window.partitionBy("city").orderBy(
+        F.desc_nulls_last("roi_2027_pct"), F.desc_nulls_last("suburb_adr"), F.asc("suburb")
     )
+    best = best_mix.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return best.join(best_revenue.select("city", F.col("suburb").alias("_best_rev")), "city", "left").select(
         "city", "suburb", "chosen_mix", "roi_2027_pct",
         F.coalesce(F.col("suburb") == F.col("_best_rev"), F.lit(False)).alias("equals_best_revenue_suburb"),
+        *[c for c in best_mix.columns if c not in ("city", "suburb", "chosen_mix", "roi_2027_pct")],
     )
 
 
 def _sorted_map(key: Column, value: Column) -> Column:
-    """Aggregate expression: a map built from entries sorted by key."""
-    return F.map_from_entries(F.array_sort(F.collect_list(F.struct(key.alias("k"), value.alias("v")))))
+    """Aggregate expression: a map built from entries sorted by key (nulls skipped)."""
+    return F.map_from_entries(F.array_sort(F.collect_list(F.when(key.isNotNull(), F.struct(
+        key.alias("k"), value.alias("v"))))))
 
 
-def investment_answers(best_revenue: DataFrame, best_build: DataFrame, bands: DataFrame, roi: DataFrame,
-                       adr: DataFrame, best_mix: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def investment_answers(inputs: DataFrame, projection: DataFrame, best_mix: DataFrame, best_build: DataFrame,
+                       best_revenue: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """One answer row per market: where to build, with which mix and return.
 
-    The nested columns are built with grouped ``collect_list`` over rows that
-    are bounded per market by its candidate suburbs, mixes and years.
+    The nested columns are grouped ``collect_list`` over rows bounded per
+    market by its candidate suburbs, mixes and years.
     """
     build = best_build.select(
         "city", F.col("suburb").alias("build_suburb"), "chosen_mix",
         F.col("equals_best_revenue_suburb").alias("build_suburb_equals_best_revenue_suburb"),
+        F.col("occupancy").alias("base_occupancy_assumption"),
     )
     target = build.select("city", F.col("build_suburb").alias("suburb"), "chosen_mix")
-    occ = bands.join(target.select("city", "suburb"), ["city", "suburb"]).select(
-        "city", F.col("base_occupancy").alias("base_occupancy_assumption")
-    )
-    final = roi.where(F.col("year") == a.final_year)
-    mix_roi = final.join(target.select("city", "suburb"), ["city", "suburb"]).groupBy("city").agg(
-        _sorted_map(F.col("scenario"), F.col("roi_pct")).alias("bedroom_mix_scenarios_2027_roi_pct")
-    )
-    adr_map = adr.join(target.select("city", "suburb"), ["city", "suburb"]).groupBy("city").agg(
+    final = F.col("year") == a.final_year
+    chosen = F.col("scenario") == F.col("chosen_mix")
+    per_build = projection.join(target, ["city", "suburb"]).groupBy("city").agg(
+        _sorted_map(F.when(final, F.col("scenario")), F.col("roi_pct")).alias("bedroom_mix_scenarios_2027_roi_pct"),
+        F.array_sort(F.collect_list(F.when(chosen, F.struct(*[F.col(c) for c in ROI_COLUMNS])))).alias(
+            "roi_projection"
+        ),
+    )
+    adr_map = inputs.join(target.drop("chosen_mix"), ["city", "suburb"]).groupBy("city").agg(
         _sorted_map(F.col("bedrooms").cast("int"), F.col("adr")).alias("adr_by_bedrooms_brl")
     )
-    projection = (
-        roi.join(target.withColumnRenamed("chosen_mix", "scenario"), ["city", "suburb", "scenario"])
-        .groupBy("city")
-        .agg(F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ROI_COLUMNS]))).alias("roi_projection"))
-    )
     per_candidate = best_mix.groupBy("city").agg(
         _sorted_map(F.col("suburb"), F.col("roi_2027_pct")).alias("roi_by_candidate_suburb_2027_pct")
     )
     return (
         build.join(best_revenue.select("city", F.col("suburb").alias("best_revenue_suburb")), "city", "left")
-        .join(occ, "city", "left")
-        .join(mix_roi, "city", "left")
+        .join(per_build, "city", "left")
         .join(adr_map, "city", "left")
-        .join(projection, "city", "left")
         .join(per_candidate, "city", "left")
         .select(
             "city", "best_revenue_suburb", "build_suburb", "build_suburb_equals_best_revenue_suburb",
@@ -319,44 +396,33 @@ def investment_answers(best_revenue: DataFrame, best_build: DataFrame, bands: Da
     )
 
 
-def roi_sensitivity(units: DataFrame, bands: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def roi_sensitivity(units: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """Projections under shifted occupancy: conservative, base, optimistic."""
     cases = F.array(*[F.struct(F.lit(n).alias("case"), F.lit(s).alias("shift")) for n, s in a.sensitivity])
-    occ = bands.select("city", "suburb", "base_occupancy", F.explode(cases).alias("_c")).select(
-        "city", "suburb", F.col("_c.case").alias("case"),
-        (F.col("base_occupancy") + F.col("_c.shift")).alias("occupancy"),
+    shifted = units.select("*", F.explode(cases).alias("_c")).select(
+        *[c for c in units.columns if c != "occupancy"],
+        F.col("_c.case").alias("case"), (F.col("occupancy") + F.col("_c.shift")).alias("occupancy"),
     )
-    flows = cashflows(units, occ, ["case"], a)
-    proj = rounded_projection(flows, ["city", "case", "suburb", "scenario"])
-    return proj.join(occ, ["city", "suburb", "case"]).select(
+    proj = rounded_projection(cashflows(shifted, a), ["city", "case", "suburb", "scenario", "occupancy"])
+    return proj.select(
         "city", "case", "suburb", "scenario", "year", "occupancy", "revenue_brl", "opex_brl", "noi_brl",
         "investment_brl", "roi_pct",
     )
 
 
-def roi_by_unit_type(by_suburb: DataFrame, adr: DataFrame, cost: DataFrame, fee: DataFrame, bands: DataFrame,
-                     a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def roi_by_unit_type(inputs: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """Three-year projection of one unit per candidate suburb and bedrooms."""
-    units = (
-        candidate_bedrooms(candidates(by_suburb), a)
-        .select("city", "suburb", "bedrooms", F.concat(F.lit("1x"), F.col("bedrooms").cast("string")).alias("scenario"),
-                F.lit(1).alias("units"))
-        .join(adr.select("city", "suburb", "bedrooms", "adr"), ["city", "suburb", "bedrooms"], "left")
-        .join(cost.select("city", "suburb", "bedrooms", "cost_per_m2"), ["city", "suburb", "bedrooms"], "left")
-        .join(fee.select("city", "suburb", "condo_fee"), ["city", "suburb"], "left")
-        .withColumn("area_m2", _lookup(a.unit_area_m2, F.col("bedrooms"), "double"))
-    )
-    occ = bands.select("city", "suburb", F.col("base_occupancy").alias("occupancy"))
-    proj = rounded_projection(cashflows(units, occ, [], a), ["city", "suburb", "bedrooms"])
-    return (
-        proj.join(units.select("city", "suburb", "bedrooms", "adr", "cost_per_m2", "condo_fee"),
-                  ["city", "suburb", "bedrooms"])
-        .join(bands.select("city", "suburb", "base_occupancy"), ["city", "suburb"])
-        .select(
-            "city", "suburb", F.col("bedrooms").cast("int").alias("bedrooms"), "year", "adr", "base_occupancy",
-            "cost_per_m2", "condo_fee", "revenue_brl", "investment_brl", "roi_pct",
-            F.col("cost_per_m2").isNotNull().alias("roi_enabled"),
-        )
+    units = inputs.select(
+        "city", "suburb", "bedrooms", F.lit(1).alias("units"), "adr", "cost_per_m2", "condo_fee",
+        F.col("base_occupancy").alias("occupancy"),
+        _lookup(a.unit_area_m2, F.col("bedrooms"), "double").alias("area_m2"),
+    )
+    keys = ["city", "suburb", "bedrooms", "adr", "occupancy", "cost_per_m2", "condo_fee"]
+    proj = rounded_projection(cashflows(units, a), keys)
+    return proj.select(
+        "city", "suburb", "bedrooms", "year", "adr", F.col("occupancy").alias("base_occupancy"),
+        "cost_per_m2", "condo_fee", "revenue_brl", "investment_brl", "roi_pct",
+        F.col("cost_per_m2").isNotNull().alias("roi_enabled"),
     )
 
 

@@ -38,19 +38,18 @@ def _memo(method):
     return wrapper
 
 
-def _gold(method):
-    """Like ``_memo``, and cut the (small, per-cut) result's lineage.
-
-    Gold tables hold one row per market, suburb, bedroom count or scenario,
-    so they stay small whatever the fact volume, while the investment model
-    reads each of them many times. They are checkpointed to the cluster's
-    shared checkpoint folder, which keeps later plans small and means the
-    fact rows are scanned once per gold table, not once per model branch.
+def _materialized(method):
+    """Like ``_memo``, and cut the lineage of the (small) result.
+
+    Used for the investment model's input table: one row per candidate
+    suburb and bedroom count, read by every branch of the model. It is
+    checkpointed to the cluster's shared checkpoint folder, so the fact rows
+    are scanned once for the whole model and later plans stay small.
     """
     memo = _memo(method)
 
     def wrapper(self):
-        cache = self.__dict__.setdefault("_gold", {})
+        cache = self.__dict__.setdefault("_materialized", {})
         name = memo.__name__
         if name not in cache:
             cache[name] = materialize(memo(self))
@@ -64,8 +63,8 @@ def _gold(method):
 def _cached(method):
     """Like ``_memo``, and keep the tiny derived result in the cache.
 
-    For model tables computed from already materialized gold tables: one row
-    per suburb, scenario or year. Caching avoids recomputing them for every
+    For model tables computed from the materialized inputs: one row per
+    suburb, scenario or year. Caching avoids recomputing them for every
     branch of the answer document; a lost block is recomputed from the
     (short) lineage.
     """
@@ -83,7 +82,7 @@ def _cached(method):
 
 
 class WaveInputs:
-    """The silver inputs shared by the wave metrics and the investment model."""
+    """The silver inputs and gold tables of one capture wave."""
 
     def __init__(self, spark: SparkSession, source_dir: str, wave_day: str | dt.date = DEFAULT_WAVE_DAY):
         self.src = Sources(spark, source_dir)
@@ -105,95 +104,81 @@ class WaveInputs:
     def host(self) -> DataFrame:
         return clean.latest_host(self.src.raw("host_snapshots"))
 
-    @_gold
+    @_memo
     def by_suburb(self) -> DataFrame:
         return metrics.revenue_by_suburb(self.wave(), self.location())
 
-    @_gold
+    @_memo
     def by_type(self) -> DataFrame:
         return metrics.revenue_by_bedrooms_type(self.wave(), self.details())
 
-    @_gold
+    @_memo
     def by_suburb_bedrooms(self) -> DataFrame:
         return metrics.revenue_by_suburb_bedrooms(self.wave(), self.details(), self.location())
 
-    @_gold
+    @_memo
     def demand(self) -> DataFrame:
         return metrics.demand_by_suburb(self.details(), self.location(), self.host())
 
-    @_gold
+    @_memo
     def global_adr(self) -> DataFrame:
         return metrics.global_adr(self.wave())
 
-    @_cached
+    @_memo
     def by_bedrooms(self) -> DataFrame:
         return metrics.adr_by_bedrooms(self.by_type())
 
-    @_cached
+    @_memo
     def terciles(self) -> DataFrame:
         return metrics.review_terciles(self.demand())
 
-    @_gold
+    @_memo
     def cost_cells(self) -> DataFrame:
         return costs.cost_by_suburb_bedrooms(self.src.ads())
 
-    @_gold
+    @_memo
     def condo_fees(self) -> DataFrame:
         return costs.condo_fee_by_suburb(self.src.ads())
 
 
 class ModelInputs(WaveInputs):
-    """Adds the investment model's intermediate tables."""
+    """Adds the investment model's tables, all derived from one input table."""
 
     def __init__(self, spark, source_dir, wave_day=DEFAULT_WAVE_DAY, assumptions: Assumptions = DEFAULT_ASSUMPTIONS):
         super().__init__(spark, source_dir, wave_day)
         self.a = assumptions
 
-    @_cached
-    def adr(self) -> DataFrame:
-        return investment.estimate_adr(self.by_suburb(), self.by_suburb_bedrooms(), self.by_bedrooms(),
-                                       self.global_adr(), self.a)
-
-    @_cached
-    def cost(self) -> DataFrame:
-        return investment.estimate_cost_per_m2(self.by_suburb(), self.cost_cells(), self.a)
-
-    @_cached
-    def fee(self) -> DataFrame:
-        return investment.estimate_condo_fee(self.by_suburb(), self.condo_fees())
-
-    @_cached
-    def bands(self) -> DataFrame:
-        return investment.occupancy_band(self.by_suburb(), self.demand(), self.terciles(), self.a)
+    @_materialized
+    def inputs(self) -> DataFrame:
+        return investment.candidate_inputs(
+            self.by_suburb(), self.by_suburb_bedrooms(), self.by_bedrooms(), self.global_adr(),
+            self.cost_cells(), self.condo_fees(), self.demand(), self.terciles(), self.a,
+        )
 
     @_cached
     def units(self) -> DataFrame:
-        return investment.scenario_units(self.by_suburb(), self.adr(), self.cost(), self.fee(), self.a)
-
-    @_memo
-    def flows(self) -> DataFrame:
-        return investment.annual_cashflows(self.units(), self.bands(), self.a)
+        return investment.scenario_units(self.inputs(), self.a)
 
     @_cached
-    def roi(self) -> DataFrame:
-        return investment.project_roi(self.flows())
+    def projection(self) -> DataFrame:
+        return investment.scenario_projection(self.units(), self.a)
 
     @_cached
     def best_mix(self) -> DataFrame:
-        return investment.best_mix_per_suburb(self.roi(), self.a)
+        return investment.best_mix_per_suburb(self.projection(), self.a, keep=["suburb_adr", "occupancy"])
 
-    @_cached
+    @_memo
     def best_revenue(self) -> DataFrame:
-        return metrics.best_revenue_suburb(self.by_suburb())
+        return investment.best_revenue_suburb(self.inputs())
 
-    @_cached
+    @_memo
     def best_build(self) -> DataFrame:
-        return investment.best_build_suburb(self.best_mix(), self.by_suburb(), self.best_revenue())
+        return investment.best_build_suburb(self.best_mix(), self.best_revenue())
 
     @_memo
     def answers(self) -> DataFrame:
-        return investment.investment_answers(self.best_revenue(), self.best_build(), self.bands(), self.roi(),
-                                             self.adr(), self.best_mix(), self.a)
+        return investment.investment_answers(self.inputs(), self.projection(), self.best_mix(), self.best_build(),
+                                             self.best_revenue(), self.a)
 
 
 # Loaders -------------------------------------------------------------------
@@ -380,47 +365,49 @@ def rental_yield_proxy(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WA
 
 def estimate_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Estimated ADR per candidate suburb and bedrooms."""
-    return ModelInputs(spark, source_dir, wave_day).adr()
+    return investment.estimate_adr(ModelInputs(spark, source_dir, wave_day).inputs())
 
 
 def estimate_cost_per_m2(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Estimated sale value per m2 per candidate suburb and bedrooms."""
-    return ModelInputs(spark, source_dir, wave_day).cost()
+    return investment.estimate_cost_per_m2(ModelInputs(spark, source_dir, wave_day).inputs())
 
 
 def estimate_condo_fee(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Estimated condo fee per candidate suburb."""
-    return ModelInputs(spark, source_dir, wave_day).fee()
+    return investment.estimate_condo_fee(ModelInputs(spark, source_dir, wave_day).inputs())
 
 
 def occupancy_band(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Base occupancy band per candidate suburb."""
-    return ModelInputs(spark, source_dir, wave_day).bands()
+    return investment.occupancy_band(ModelInputs(spark, source_dir, wave_day).inputs())
 
 
 def scenario_units(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Unit rows per candidate suburb, scenario and bedrooms."""
-    return ModelInputs(spark, source_dir, wave_day).units()
+    return ModelInputs(spark, source_dir, wave_day).units().select(*investment.UNIT_COLUMNS)
 
 
 def annual_cashflows(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Unrounded yearly cash flows per unit row."""
-    return ModelInputs(spark, source_dir, wave_day).flows()
+    return investment.annual_cashflows(ModelInputs(spark, source_dir, wave_day).units())
 
 
 def project_roi(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Yearly projection per candidate suburb and scenario."""
-    return ModelInputs(spark, source_dir, wave_day).roi()
+    return investment.project_roi(ModelInputs(spark, source_dir, wave_day).projection())
 
 
 def best_mix_per_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Best bedroom mix per candidate suburb."""
-    return ModelInputs(spark, source_dir, wave_day).best_mix()
+    return ModelInputs(spark, source_dir, wave_day).best_mix().select(
+        "city", "suburb", "chosen_mix", "roi_2027_pct")
 
 
 def best_build_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Best suburb to build in per market."""
-    return ModelInputs(spark, source_dir, wave_day).best_build()
+    return ModelInputs(spark, source_dir, wave_day).best_build().select(
+        "city", "suburb", "chosen_mix", "roi_2027_pct", "equals_best_revenue_suburb")
 
 
 def investment_answers(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
@@ -431,13 +418,13 @@ def investment_answers(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WA
 def roi_sensitivity(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Projections under conservative, base and optimistic occupancy."""
     m = ModelInputs(spark, source_dir, wave_day)
-    return investment.roi_sensitivity(m.units(), m.bands(), m.a)
+    return investment.roi_sensitivity(m.units(), m.a)
 
 
 def roi_by_unit_type(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Single-unit projection per candidate suburb and bedrooms."""
     m = ModelInputs(spark, source_dir, wave_day)
-    return investment.roi_by_unit_type(m.by_suburb(), m.adr(), m.cost(), m.fee(), m.bands(), m.a)
+    return investment.roi_by_unit_type(m.inputs(), m.a)
 
 
 def best_profile(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:

@@ -102,6 +102,29 @@ def _by_suburb(spark, rows):
                                        "median_adr_brl double, reliable boolean")
 
 
+def _inputs(spark, by_suburb, cells=None, beds=None, glob=None, demand=None, terc=None):
+    empty = {
+        "cells": "city string, suburb string, number_of_bedrooms long, n_listings_priced long, adr_brl double, "
+                 "reliable boolean",
+        "beds": "city string, number_of_bedrooms long, adr_brl double",
+        "glob": "city string, global_adr double, n_rows long",
+        "cost": "city string, suburb string, bedrooms long, n_listings long, avg_sale_price_brl double, "
+                "avg_usable_area_m2 double, avg_price_per_m2_brl double",
+        "fee": "city string, suburb string, avg_condo_fee_brl double",
+        "demand": "city string, suburb string, avg_reviews double",
+        "terc": "city string, reviews_p33 double, reviews_p66 double",
+    }
+
+    def e(name):
+        return spark.createDataFrame([], empty[name])
+
+    return investment.candidate_inputs(
+        by_suburb, cells if cells is not None else e("cells"), beds if beds is not None else e("beds"),
+        glob if glob is not None else e("glob"), e("cost"), e("fee"),
+        demand if demand is not None else e("demand"), terc if terc is not None else e("terc"),
+    )
+
+
 def test_estimate_adr_fallbacks_test_row_existence(spark):
     by_suburb = _by_suburb(spark, [("c", "s", 20, 600.0, 600.0, True)])
     cells = spark.createDataFrame([("c", "s", 2, 5, 999.0, False)],
@@ -109,8 +132,11 @@ def test_estimate_adr_fallbacks_test_row_existence(spark):
                                   "adr_brl double, reliable boolean")
     beds = spark.createDataFrame([("c", 2, 303.0)], "city string, number_of_bedrooms long, adr_brl double")
     glob = spark.createDataFrame([("c", 400.0, 10)], "city string, global_adr double, n_rows long")
-    got = {r.bedrooms: (r.adr, r.source) for r in investment.estimate_adr(by_suburb, cells, beds, glob).collect()}
+    inputs = _inputs(spark, by_suburb, cells, beds, glob)
+    got = {r.bedrooms: (r.adr, r.source) for r in investment.estimate_adr(inputs).collect()}
     assert got == {2: (454.0, "scaled_bedrooms"), 3: (600.0, "scaled_global")}
+    fees = investment.estimate_condo_fee(inputs).collect()
+    assert [(r.condo_fee, r.source) for r in fees] == [(None, "market_mean")]
 
 
 def test_occupancy_bands(spark):
@@ -119,7 +145,8 @@ def test_occupancy_bands(spark):
     demand = spark.createDataFrame([("c", "a", 20.0), ("c", "b", 20.0), ("c", "d", 10.0), ("c", "e", 9.9)],
                                    "city string, suburb string, avg_reviews double")
     terc = spark.createDataFrame([("c", 10.0, 20.0)], "city string, reviews_p33 double, reviews_p66 double")
-    got = {r.suburb: r.base_occupancy for r in investment.occupancy_band(by_suburb, demand, terc).collect()}
+    inputs = _inputs(spark, by_suburb, demand=demand, terc=terc)
+    got = {r.suburb: r.base_occupancy for r in investment.occupancy_band(inputs).collect()}
     assert got == {"a": 0.70, "b": 0.55, "d": 0.55, "e": 0.40}
 
 
