@@ -18,6 +18,15 @@ def with_suburb_norm(df: DataFrame, source: str = "suburb", target: str = "subur
     return df.withColumn(target, normalise_suburb(F.col(source)))
 
 
+# Latest location snapshot: greatest capture time (null counts as greatest),
+# then latest landing, then the smallest suburb.
+LOCATION_ORDER = [
+    ("aquisition_date", "desc_nulls_first"),
+    ("ingested_at", "desc_nulls_last"),
+    ("suburb", "asc_nulls_last"),
+]
+
+
 def latest_location(locations: DataFrame) -> DataFrame:
     """Each listing's most recent location snapshot, with ``suburb_norm``.
 
@@ -25,21 +34,26 @@ def latest_location(locations: DataFrame) -> DataFrame:
     ties go to the greatest ``ingested_at``, then the smallest suburb (nulls
     last). The whole row is taken; nothing is filled from older rows.
     """
-    latest = latest_per_key(
-        locations,
-        ["airbnb_listing_id"],
-        [
-            ("aquisition_date", "desc_nulls_first"),
-            ("ingested_at", "desc_nulls_last"),
-            ("suburb", "asc_nulls_last"),
-        ],
-    )
+    latest = latest_per_key(locations, ["airbnb_listing_id"], LOCATION_ORDER)
     return with_suburb_norm(latest).select(
         "airbnb_listing_id", "city", "suburb", "suburb_norm", "latitude", "longitude",
         "aquisition_date", "ingested_at",
     )
 
 
+def latest_suburb(locations: DataFrame) -> DataFrame:
+    """Each listing's city and suburb from its most recent location snapshot.
+
+    The same winner as ``latest_location`` for these columns, but only the
+    listing, city, suburb and ordering columns are carried through the
+    aggregate, so the scan of the snapshots reads nothing else (coordinates
+    are never needed by the metrics).
+    """
+    narrow = locations.select("airbnb_listing_id", "city", "suburb", "aquisition_date", "ingested_at")
+    latest = latest_per_key(narrow, ["airbnb_listing_id"], LOCATION_ORDER)
+    return with_suburb_norm(latest).select("airbnb_listing_id", "city", "suburb", "suburb_norm")
+
+
 def latest_host_raw(hosts_raw: DataFrame) -> DataFrame:
     """Each owner's most recent snapshot, ``is_superhost`` still raw text."""
     return latest_per_key(
@@ -175,8 +189,8 @@ def unknown_suburbs(locations: DataFrame, ads: DataFrame, aliases: DataFrame,
 
 
 def canonical_location(locations: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Latest location per listing with the alias-mapped suburb in ``suburb_norm``."""
-    latest = latest_location(locations)
+    """Latest city and alias-mapped suburb (``suburb_norm``) per listing."""
+    latest = latest_suburb(locations)
     return apply_aliases(latest, aliases, target="_canon").drop("suburb_norm").withColumnRenamed(
         "_canon", "suburb_norm"
     )

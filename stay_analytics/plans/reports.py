@@ -94,7 +94,7 @@ class WaveInputs:
 
     @_memo
     def location(self) -> DataFrame:
-        return clean.latest_location(self.src.locations())
+        return clean.latest_suburb(self.src.locations())
 
     @_memo
     def details(self) -> DataFrame:
