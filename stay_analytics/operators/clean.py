@@ -77,6 +77,27 @@ def latest_host(hosts_raw: DataFrame) -> DataFrame:
     return latest_host_raw(hosts_raw).withColumn("is_superhost", parse_superhost(F.col("is_superhost")))
 
 
+# Columns of a details scrape kept by the silver table (free text such as
+# the description and amenities is left out, so it is never shuffled).
+DETAILS_COLUMNS = [
+    "airbnb_listing_id", "city", "owner_id", "listing_type", "number_of_bedrooms",
+    "number_of_reviews", "star_rating", "cleaning_fee", "scraped_at", "title",
+]
+
+# Latest scrape: greatest scrape time (null counts as greatest), then most
+# reviews, then the smallest title.
+DETAILS_ORDER = [
+    ("scraped_at", "desc_nulls_first"),
+    ("number_of_reviews", "desc_nulls_last"),
+    ("title", "asc_nulls_last"),
+]
+
+
+def latest_details(details: DataFrame) -> DataFrame:
+    """The latest details scrape per listing, without free-text columns."""
+    return latest_per_key(details.select(*DETAILS_COLUMNS), ["airbnb_listing_id"], DETAILS_ORDER)
+
+
 def latest_listing_details(details: DataFrame) -> DataFrame:
     """One details row per listing: the latest scrape, with its review delta.
 
@@ -85,27 +106,13 @@ def latest_listing_details(details: DataFrame) -> DataFrame:
     this row's reviews minus those of the earliest scrape (earliest
     ``scraped_at``, then fewest reviews).
     """
-    cols = [
-        "airbnb_listing_id", "city", "owner_id", "listing_type", "number_of_bedrooms",
-        "number_of_reviews", "star_rating", "cleaning_fee", "scraped_at", "title",
-    ]
-    slim = details.select(*cols)
-    latest = latest_per_key(
-        slim,
-        ["airbnb_listing_id"],
-        [
-            ("scraped_at", "desc_nulls_first"),
-            ("number_of_reviews", "desc_nulls_last"),
-            ("title", "asc_nulls_last"),
-        ],
-    )
     earliest = latest_per_key(
-        slim.select("airbnb_listing_id", "scraped_at", "number_of_reviews"),
+        details.select("airbnb_listing_id", "scraped_at", "number_of_reviews"),
         ["airbnb_listing_id"],
         [("scraped_at", "asc_nulls_last"), ("number_of_reviews", "asc_nulls_last")],
     ).select("airbnb_listing_id", F.col("number_of_reviews").alias("_first_reviews"))
-    return latest.join(earliest, "airbnb_listing_id").select(
-        *cols[:-1],
+    return latest_details(details).join(earliest, "airbnb_listing_id").select(
+        *DETAILS_COLUMNS[:-1],
         (F.col("number_of_reviews") - F.col("_first_reviews")).alias("number_of_reviews_delta"),
     )
 

@@ -38,7 +38,7 @@ class MarketInputs:
     @_memo
     def cuts(self) -> DataFrame:
         """Listing -> (city, suburb_norm, bedrooms); reused by every weekly job."""
-        details = clean.latest_listing_details(self.src.details())
+        details = clean.latest_details(self.src.details())
         return materialize(market.listing_cuts(details, self.location_canon()))
 
     @_memo
