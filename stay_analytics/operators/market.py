@@ -448,3 +448,57 @@ def lead_time_price_change(prices: DataFrame) -> DataFrame:
         F.avg("_chg").alias("mean_change_pct"),
         F.median("_chg").alias("median_change_pct"),
     )
+
+
+# Seasonality -----------------------------------------------------------------
+
+def seasonality_index(prices: DataFrame, location_canon: DataFrame, trailing_months: int = 12) -> DataFrame:
+    """Monthly median nightly rate per market and suburb against the market's year.
+
+    ``month`` is the first day of the priced night's month. For every market,
+    suburb and month: the median of all non-null captured prices for nights
+    in that month (repeats counted), and the market's median over the
+    ``trailing_months`` stay months ending with it, all suburbs included.
+    ``seasonality_index`` is their ratio; ``full_year`` says whether the
+    market had priced nights in every month of the trailing window.
+
+    The trailing median never copies price rows into each window: rows are
+    first reduced to (market, month, price) counts, those counts are spread
+    over the windows they belong to, and ``percentile`` with a frequency
+    argument reads them. The work follows the number of distinct prices,
+    not rows. Rows whose listing has no suburb count only in the market
+    median; the suburb's city is that of the price row.
+    """
+    rows = prices.where(F.col("price").isNotNull()).select(
+        "airbnb_listing_id", "city", month_start(F.col("stay_date")).alias("month"), "price"
+    )
+    by_suburb = (
+        rows.join(location_canon.select("airbnb_listing_id", "suburb_norm"), "airbnb_listing_id")
+        .where(F.col("suburb_norm").isNotNull())
+        .groupBy("city", "suburb_norm", "month")
+        .agg(
+            F.count_distinct("airbnb_listing_id").alias("n_listings"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.median("price").alias("month_median_adr"),
+        )
+    )
+    counts = rows.groupBy("city", "month", "price").agg(F.count(F.lit(1)).alias("_c"))
+    windows = F.sequence(
+        F.col("month"), F.add_months(F.col("month"), trailing_months - 1), F.expr("INTERVAL 1 MONTH")
+    )
+    trailing = (
+        counts.select("city", "month", "price", "_c", F.explode(windows).alias("_window_end"))
+        .groupBy("city", "_window_end")
+        .agg(
+            F.percentile("price", F.lit(0.5), F.col("_c")).alias("trailing_median_adr"),
+            F.count_distinct("month").alias("trailing_months"),
+        )
+        .withColumnRenamed("_window_end", "month")
+    )
+    ratio = F.try_divide(F.col("month_median_adr"), F.col("trailing_median_adr"))
+    return by_suburb.join(trailing, ["city", "month"]).select(
+        "city", "suburb_norm", "month", F.col("n_listings").cast("int").alias("n_listings"), "n_rows",
+        "month_median_adr", "trailing_median_adr", F.col("trailing_months").cast("int").alias("trailing_months"),
+        (F.col("trailing_months") == trailing_months).alias("full_year"),
+        F.round(ratio, 4).alias("seasonality_index"),
+    )

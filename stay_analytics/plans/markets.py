@@ -177,3 +177,9 @@ def suburb_comparison(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     ads = Sources(spark, source_dir).ads()
     return studies.suburb_comparison(summary, costs.median_cost_per_m2(ads), costs.long_let_rent(ads))
 
+
+
+def seasonality_index(spark: SparkSession, source_dir: str, trailing_months: int = 12) -> DataFrame:
+    """Monthly median rate per market and suburb relative to the market's trailing year."""
+    m = MarketInputs(spark, source_dir)
+    return market.seasonality_index(m.prices(), m.location_canon(), trailing_months)
