@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stay_analytics.config import DEFAULT_ASSUMPTIONS, Assumptions
-from stay_analytics.functions.numeric import round_half_even
+from stay_analytics.functions.numeric import round_half_away, round_half_even
 from stay_analytics.operators.metrics import nearest_rank_terciles
 
 ROI_COLUMNS = ["year", "revenue_brl", "opex_brl", "noi_brl", "investment_brl", "roi_pct"]
@@ -438,3 +438,54 @@ def best_profile(by_type: DataFrame, a: Assumptions = DEFAULT_ASSUMPTIONS) -> Da
         "city", "listing_type", "number_of_bedrooms", "adr_brl", "occupancy", "annual_revenue", "reliable",
         F.when(rankable, F.rank().over(w)).cast("int").alias("rank"),
     )
+
+
+def payback_years(projection: DataFrame) -> DataFrame:
+    """Years until cumulative NOI repays the investment, per suburb and mix.
+
+    Reads the rounded yearly projection (one row per suburb, scenario and
+    year; the investment is the one-off build cost shown on every year).
+    Where cumulative NOI reaches the investment inside the projected years,
+    the crossing year is interpolated linearly. Otherwise the final year's
+    NOI is held flat beyond the horizon; with a final NOI of zero or less the
+    building never pays back, and without a final NOI there is no estimate;
+    in both cases ``payback_years`` is null. One window
+    partition holds one scenario's few years.
+    """
+    keys = ["city", "suburb", "scenario"]
+    w = Window.partitionBy(*keys).orderBy("year")
+    rows = projection.select(*keys, "year", "noi_brl", "investment_brl").withColumns({
+        "_n": F.row_number().over(w),
+        "_cum": F.sum("noi_brl").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
+    before = F.col("_cum") - F.col("noi_brl")
+    crossing = F.when(
+        (F.col("noi_brl") > 0) & (before < F.col("investment_brl")) & (F.col("_cum") >= F.col("investment_brl")),
+        F.col("_n") - 1 + (F.col("investment_brl") - before) / F.col("noi_brl"),
+    )
+    last = F.max_by(F.struct("_n", "_cum", "noi_brl", "investment_brl"), F.col("year"))
+    agg = rows.groupBy(*keys).agg(
+        F.min(crossing).alias("_within"),
+        F.min(F.when(F.col("investment_brl") <= 0, F.lit(0.0))).alias("_free"),
+        last.alias("_last"),
+    )
+    held = F.when(
+        F.col("_last.noi_brl") > 0,
+        F.col("_last._n") + (F.col("_last.investment_brl") - F.col("_last._cum")) / F.col("_last.noi_brl"),
+    )
+    years = F.coalesce(F.col("_free"), F.col("_within"), held)
+    basis = (
+        F.when(F.col("_free").isNotNull() | F.col("_within").isNotNull(), F.lit("within_horizon"))
+        .when(held.isNotNull(), F.lit("final_year_noi_held"))
+        .when(F.col("_last.noi_brl").isNull(), F.lit("no_estimate"))
+        .otherwise(F.lit("never"))
+    )
+    return agg.select(
+        *keys,
+        F.col("_last.investment_brl").alias("investment_brl"),
+        F.col("_last._n").cast("int").alias("projected_years"),
+        F.col("_last._cum").alias("cumulative_noi_brl"),
+        F.col("_last.noi_brl").alias("final_year_noi_brl"),
+        round_half_away(years, 2).alias("payback_years"),
+        basis.alias("payback_basis"),
+    )

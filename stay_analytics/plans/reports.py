@@ -398,6 +398,11 @@ def project_roi(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY)
     return investment.project_roi(ModelInputs(spark, source_dir, wave_day).projection())
 
 
+def mix_payback_years(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+    """Years until cumulative NOI repays the build cost, per candidate suburb and mix."""
+    return investment.payback_years(ModelInputs(spark, source_dir, wave_day).projection())
+
+
 def best_mix_per_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Best bedroom mix per candidate suburb."""
     return ModelInputs(spark, source_dir, wave_day).best_mix().select(
