@@ -210,14 +210,16 @@ def market_metrics(prices: DataFrame, cuts: DataFrame, cut_occupancy: DataFrame,
         *CUT, F.date_sub(F.col("as_of"), 6).alias("week_start"), F.col("occupancy_est").alias("_occ")
     )
     out = grouped.join(occ, GOLD_KEY, "left")
-    median = F.col("_q")[1]
+    median = _dec(F.col("_q")[1])
+    occupancy = _dec(F.col("_occ"), 5, 4)
     cols = [
         "city", "suburb_norm", F.col("bedrooms").cast("int").alias("bedrooms"), "week_start",
         F.col("n_listings").cast("int").alias("n_listings"),
-        _dec(median).alias("adr_median"), _dec(F.col("_q")[0]).alias("adr_p25"),
+        median.alias("adr_median"), _dec(F.col("_q")[0]).alias("adr_p25"),
         _dec(F.col("_q")[2]).alias("adr_p75"),
-        _dec(F.col("_occ"), 5, 4).alias("occupancy_est"),
-        _dec(median * F.col("_occ")).alias("revpar_est"),
+        occupancy.alias("occupancy_est"),
+        # RevPAR from the published decimals: an exact product, rounded half up.
+        F.round(median * occupancy, 2).cast("decimal(10,2)").alias("revpar_est"),
         (F.col("n_listings") < LOW_SAMPLE_MIN).alias("low_sample"),
         "source_wave_date",
         F.lit(run_time).cast("timestamp").alias("updated_at"),
