@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from .line_dedup import drop_shared_lines
 from .minhash_dedup import near_duplicate_components
+from .packing import pack_pieces, token_pieces
+from .token_counts import count_tokens
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,14 @@ def shared_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document, and the one document of each that stays."""
     return near_duplicate_components(_table(spark, source_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    return count_tokens(_table(spark, source_dir, "documents")).select("doc_id", "n_tokens")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document's token pieces in training sequences, with a checksum of the ids."""
+    pieces = token_pieces(_table(spark, source_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
