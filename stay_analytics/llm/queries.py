@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .line_dedup import drop_shared_lines
 from .minhash_dedup import near_duplicate_components
 from .packing import pack_pieces, token_pieces
+from .quality import classify_quality
 from .token_counts import count_tokens
 
 
@@ -35,3 +36,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document's token pieces in training sequences, with a checksum of the ids."""
     pieces = token_pieces(_table(spark, source_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
+    trusted = _table(spark, source_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return classify_quality(_table(spark, source_dir, "documents"), trusted)
