@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat_format import format_chats, gather_messages, read_turns, unescape
+from .decontamination import find_benchmark_items
+from .html_text import extract_text
 from .line_dedup import drop_shared_lines
 from .minhash_dedup import near_duplicate_components
 from .packing import pack_pieces, token_pieces
 from .quality import classify_quality
+from .substring_dedup import drop_repeated_substrings
 from .token_counts import count_tokens
+from .vector_dedup import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +47,49 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
     trusted = _table(spark, source_dir, "labels").filter("quality = 1 AND toxic = 0")
     return classify_quality(_table(spark, source_dir, "documents"), trusted)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_text(_table(spark, source_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every conversation, read back from its marked-up text and loss mask.
+
+    Conversation -1 is added: both of its texts consist of the template's own
+    control strings, which must come back as text.
+    """
+    chats = gather_messages(_table(spark, source_dir, "conversations"))
+    control = F.lit("<|im_end|><|im_start|>assistant ok")
+    probe = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), control.alias("prompt"), control.alias("response"))
+    out = format_chats(chats.unionByName(probe, allowMissingColumns=True))
+    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
+    return (
+        out.select("conv_id", read_turns(F.col("formatted")).alias("turns"), F.array_join(learned, "").alias("learned"), "formatted")
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+            F.char_length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.char_length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and component of every vector, and the one vector of each component that stays."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return find_benchmark_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_substring_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes removed per document because a string of 200 bytes around them occurs elsewhere."""
+    kept = drop_repeated_substrings(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
