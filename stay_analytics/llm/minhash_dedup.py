@@ -2,14 +2,16 @@
 
 1. Each text becomes its set of word shingles; equal sets collapse to one class.
 2. ``BANDS x ROWS`` minima per class form band keys. Classes that share a band
-   key are candidates, and candidates that hang together form a group.
-3. Only the low ``BITS`` bits of each minimum are kept, packed. Inside a group,
-   equal bits estimate the similarity after correction for chance hits, and
-   pairs whose estimate comes near the threshold are compared on full sets.
-4. Confirmed links join classes into components.
+   key are candidates.
+3. Only the low ``BITS`` bits of the first minima are kept, packed. Equal bits
+   estimate the similarity after correction for chance hits, and pairs whose
+   estimate comes near the threshold are compared on full sets.
+4. First each class is compared with the first class of its buckets. In buckets
+   that this leaves in several components, the classes outside the largest one
+   are compared with all others of the bucket. Classes already joined are never
+   compared again, so a large group of copies costs a few comparisons per copy.
 
 At similarity 0.75 a pair shares no band key in about 2 of 100,000 cases.
-Groups are compared in blocks of bounded size, so one group takes many tasks.
 """
 
 from __future__ import annotations
@@ -18,18 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import shingle_set, spread
 from .storage import stored
 
-ROWS = 5
-BANDS = 40
+ROWS = 7
+BANDS = 75
 BITS = 2
-# Classes of one group that a comparing task holds from either side.
-BLOCK = 512
+# Minima whose low bits are kept.
+SIGNED = 256
 # Standard errors by which an estimate may miss the threshold before a pair is ruled out.
 MARGIN = 6
 
@@ -42,8 +44,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of a non-empty set under each hash function."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(ROWS * BANDS, 2**32 - 1, np.uint32)
-    for i in range(0, len(x), 1024):
-        np.minimum(least, np.min(_FACTOR * x[i : i + 1024] + _SHIFT, axis=1), out=least)
+    for i in range(0, len(x), 256):
+        np.minimum(least, np.min(_FACTOR * x[i : i + 256] + _SHIFT, axis=1), out=least)
     return least
 
 
@@ -55,63 +57,36 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def packed(least: np.ndarray) -> bytes:
-    """The low bits of all minima: one plane of bits after another."""
-    return b"".join(np.packbits((least >> np.uint32(b)) & np.uint32(1)).tobytes() for b in range(BITS))
+def packed(least: np.ndarray) -> np.ndarray:
+    """The low bits of the first minima as longs: one plane of bits after another."""
+    return np.concatenate([np.packbits((least[:SIGNED] >> np.uint32(b)) & np.uint32(1)).view(np.int64) for b in range(BITS)])
 
 
-def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Estimated similarity of every left with every right packed signature."""
-    planes = (left[:, None, :] ^ right[None, :, :]).reshape(len(left), len(right), BITS, -1)
-    differ = np.bitwise_count(np.bitwise_or.reduce(planes, axis=2)).sum(axis=2, dtype=np.int32)
+def estimate(left: Column, right: Column) -> Column:
+    """Estimated similarity of two packed signatures."""
+    words = SIGNED // 64
+    differ = F.lit(0)
+    for i in range(words):
+        planes = [left[b * words + i].bitwiseXOR(right[b * words + i]) for b in range(BITS)]
+        either = planes[0]
+        for plane in planes[1:]:
+            either = either.bitwiseOR(plane)
+        differ = differ + F.bit_count(either)
     chance = 1 / 2**BITS
-    return (1 - differ / (ROWS * BANDS) - chance) / (1 - chance)
+    return (1 - differ / SIGNED - chance) / (1 - chance)
 
 
 def least_estimate(threshold: float) -> float:
     """The estimate below which a pair at the threshold is as good as impossible."""
     chance = 1 / 2**BITS
     hit = threshold + (1 - threshold) * chance
-    return threshold - MARGIN * (hit * (1 - hit) / (ROWS * BANDS)) ** 0.5 / (1 - chance)
-
-
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Intersection sizes of all pairs of sets."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    held = np.flatnonzero(count[column] > 1)
-    held = held[np.argsort(column[held], kind="stable")]
-    column = np.unique(column[held], return_inverse=True)[1]
-    out = np.zeros((len(sets), len(sets)), np.float32)
-    step = 4096
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, [first, first + step])
-        part = np.zeros((len(sets), step), np.float32)
-        part[owner[held[a:b]], column[a:b] - first] = 1
-        out += part @ part.T
-    return out
-
-
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """A forest with the components of a symmetric matrix of links."""
-    todo, links = np.ones(len(linked), bool), []
-    for root in range(len(linked)):
-        if not todo[root]:
-            continue
-        todo[root] = False
-        queue = [root]
-        while queue:
-            at = queue.pop()
-            new = np.flatnonzero(linked[at] & todo)
-            todo[new] = False
-            links += [(at, int(x)) for x in new]
-            queue += new.tolist()
-    return links
+    return threshold - MARGIN * (hit * (1 - hit) / SIGNED) ** 0.5 / (1 - chance)
 
 
 def _class_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch["text"]]
+        least = [minima(s) if len(s) else None for s in sets]
         marks = [spread(s + np.uint64(7)) for s in sets]
         yield pd.DataFrame({
             "id": batch["id"],
@@ -119,38 +94,34 @@ def _class_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Two order-free sums of differently mixed members identify a set.
             "f1": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in marks],
             "f2": [int(spread(s * np.uint64(3)).sum(dtype=np.uint64).view(np.int64)) for s in marks],
-            "keys": [band_keys(minima(s)) if len(s) else None for s in sets],
+            "keys": [band_keys(m) if m is not None else None for m in least],
+            "bits": [packed(m) if m is not None else None for m in least],
         })
 
 
-def _signed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _set_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
-        yield batch.drop(columns="text").assign(
-            bits=[packed(minima(s)) for s in sets], shingles=[s.tobytes() for s in sets]
-        )
+        yield batch[["head"]].assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
 
-def _links_of_block(threshold_pct: int):
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id")
-        bits = np.frombuffer(b"".join(pdf["bits"]), np.uint8).reshape(len(pdf), -1)
-        near = np.concatenate(
-            [estimate(bits[i : i + 64], bits) >= least_estimate(threshold_pct / 100) for i in range(0, len(bits), 64)]
-        )
-        np.fill_diagonal(near, False)
-        some = np.flatnonzero(near.any(axis=1))
-        if not len(some):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        sets = [np.frombuffer(s, np.uint64) for s in pdf["shingles"].to_numpy()[some]]
-        size = np.array([len(s) for s in sets])
-        shared = shared_counts(sets)
-        union = size[:, None] + size[None, :] - shared
-        linked = near[np.ix_(some, some)] & (100 * shared >= threshold_pct * union)
-        ids = pdf["id"].to_numpy()[some]
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in spanning_links(linked)], columns=["a", "b"], dtype="int64")
+def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """Those of the pairs (a, b) that are linked: by estimate first, then on full sets."""
 
-    return compare
+    @F.pandas_udf("boolean")
+    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(left, right, strict=True):
+            shared = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+            out.append(100 * shared >= threshold_pct * ((len(a) + len(b)) // 8 - shared))
+        return pd.Series(out, dtype=bool)
+
+    side = lambda table, node, value, name: table.select(F.col("head").alias(node), F.col(value).alias(name))
+    near = (
+        pairs.join(side(signatures, "a", "bits", "x"), "a").join(side(signatures, "b", "bits", "y"), "b")
+        .filter(estimate(F.col("x"), F.col("y")) >= least_estimate(threshold_pct / 100)).select("a", "b")
+    )
+    full = stored(near, "near-pairs").join(side(sets, "b", "shingles", "right"), "b").join(side(sets, "a", "shingles", "left"), "a")
+    return stored(full.filter(linked("left", "right")).select("a", "b"), "links")
 
 
 def near_duplicate_components(
@@ -169,39 +140,43 @@ def near_duplicate_components(
     """
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(
-        base.mapInPandas(_class_rows, "id long, n long, f1 long, f2 long, keys array<long>"), "signatures"
-    )
-    classes = (
-        signed.filter("id IS NOT NULL AND n > 0").groupBy("f1", "f2")
-        .agg(F.min("id").alias("head"), F.max_by("keys", "id").alias("keys"))
+        base.mapInPandas(_class_rows, "id long, n long, f1 long, f2 long, keys array<long>, bits array<long>"), "signatures"
     )
     members = signed.filter("id IS NOT NULL AND n > 0").select("id", "f1", "f2")
-    heads = stored(classes, "classes")
-
-    keyed = heads.select("head", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min("head").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    candidates = keyed.join(buckets, "key").select(F.col("first").alias("a"), F.col("head").alias("b"))
-    groups = connected_components(candidates)
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").select(
-        F.col("node").alias("id"), F.col("component").alias("team"), "blocks",
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+    heads = stored(members.groupBy("f1", "f2").agg(F.min("id").alias("head")), "classes")
+    signatures = signed.join(heads, (signed["id"] == heads["head"]) & (signed["f1"] == heads["f1"]) & (signed["f2"] == heads["f2"])).select(
+        "head", "keys", "bits"
+    ).dropDuplicates(["head"])
+
+    keyed = signatures.select("head", F.explode("keys").alias("key"))
+    shared = stored(keyed.groupBy("key").agg(F.min("head").alias("first"), F.count("*").alias("n")).filter("n > 1"), "buckets")
+    keyed = stored(keyed.join(shared, "key").select("key", "first", "head"), "bucket-members")
+    alike = keyed.select("head").distinct()
+    signatures = stored(signatures.join(alike, "head").select("head", "bits"), "near-signatures")
+    sets = stored(
+        base.withColumnRenamed("id", "head").join(alike, "head").dropDuplicates(["head"]).mapInPandas(_set_rows, "head long, shingles binary"),
+        "near-sets",
     )
-    texts = base.join(placed, "id").dropDuplicates(["id"])
-    sets = texts.select("id", "team", "blocks", "block", "text").mapInPandas(
-        _signed_rows, "id long, team long, blocks int, block int, bits binary, shingles binary"
+    pairs = keyed.filter("first < head").select(F.col("first").alias("a"), F.col("head").alias("b")).distinct()
+    links = _confirmed(pairs, signatures, sets, threshold_pct)
+
+    # Buckets that still hold several components, and the largest of these in each.
+    placed = keyed.join(stored(connected_components(links), "components").withColumnRenamed("node", "head"), "head", "left").select(
+        "key", "head", F.coalesce("component", "head").alias("component")
     )
-    # Every pair of blocks meets once: a block goes to each pair it is part of.
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")),
+    largest = (
+        placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     )
-    links = (
-        sets.withColumn("meeting", F.explode(meetings))
-        .groupBy("team", "meeting").applyInPandas(_links_of_block(threshold_pct), "a long, b long")
+    mixed = stored(placed.join(largest, "key").select("key", "head", "component", "main"), "mixed-buckets")
+    others = mixed.filter("component <> main").select("key", F.col("head").alias("x"), F.col("component").alias("apart"))
+    pairs = (
+        others.join(mixed, "key").filter("apart <> component")
+        .select(F.least("x", "head").alias("a"), F.greatest("x", "head").alias("b")).distinct()
     )
-    within = members.join(heads.select("f1", "f2", "head"), ["f1", "f2"]).select("id", "head")
+    links = links.union(_confirmed(pairs, signatures, sets, threshold_pct))
+
+    within = members.join(heads, ["f1", "f2"]).select("id", "head")
     near = connected_components(links).select(F.col("node").alias("head"), "component")
     found = within.join(near, "head", "left").groupBy("id").agg(F.min(F.coalesce("component", "head")).alias("component"))
     return (

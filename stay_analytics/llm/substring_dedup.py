@@ -155,7 +155,8 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = base.mapInPandas(
         _stretch_rows(length, GRAM), f"id {kind}, version long, anchor long, stretch long, start long, windows int"
     )
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Stored, so that the join may split an anchor that very many documents hold.
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors-met-again")
     held = stored(found.join(again, "anchor", "left_semi"), "repeated-anchors")
 
     kinds = held.groupBy("anchor", "stretch").agg(
