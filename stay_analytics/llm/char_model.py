@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 5
+from .storage import stored
+
+ORDER = 4
 CHAR_BITS = 12
 _LOW = (1 << CHAR_BITS) - 1
 
@@ -41,7 +43,8 @@ def _levels(counts: DataFrame) -> list[DataFrame]:
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         above = levels[0]
-        levels.insert(0, above.groupBy("lang", _suffix(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n")))
+        shorter = above.groupBy("lang", _suffix(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n"))
+        levels.insert(0, stored(shorter, f"{order}-grams"))
     return levels
 
 
@@ -86,5 +89,5 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
                 below.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("under")), ["lang", "shorter"]
             )
         seen = (F.coalesce("own", F.lit(0.0)) + F.col("freed") * F.col("under")) / F.col("total")
-        below = found.select("lang", "gram", F.coalesce(seen, F.col("under")).alias("p"))
+        below = stored(found.select("lang", "gram", F.coalesce(seen, F.col("under")).alias("p")), f"{order}-gram-probabilities")
     return below

@@ -8,8 +8,9 @@
    estimate comes near the threshold are compared on full sets.
 4. First each class is compared with the first class of its buckets. In buckets
    that this leaves in several components, the classes outside the largest one
-   are compared with all others of the bucket. Classes already joined are never
-   compared again, so a large group of copies costs a few comparisons per copy.
+   are compared with one class of it, drawn anew for each bucket, and those that
+   are still outside with all others of the bucket. Classes already joined are
+   never compared again, so a large group of copies costs a few comparisons per copy.
 
 At similarity 0.75 a pair shares no band key in about 2 of 100,000 cases.
 """
@@ -99,6 +100,10 @@ def _class_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def _similar(left: Column, right: Column, threshold_pct: int) -> Column:
+    return estimate(left, right) >= least_estimate(threshold_pct / 100)
+
+
 def _set_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield batch[["head"]].assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
@@ -118,12 +123,27 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, thresho
     side = lambda table, node, value, name: table.select(F.col("head").alias(node), F.col(value).alias(name))
     near = (
         pairs.join(side(signatures, "a", "bits", "x"), "a").join(side(signatures, "b", "bits", "y"), "b")
-        .filter(estimate(F.col("x"), F.col("y")) >= least_estimate(threshold_pct / 100)).select("a", "b")
+        .filter(_similar(F.col("x"), F.col("y"), threshold_pct)).select("a", "b")
     )
     full = stored(near, "near-pairs").join(side(sets, "b", "shingles", "right"), "b").join(side(sets, "a", "shingles", "left"), "a")
     return stored(full.filter(linked("left", "right")).select("a", "b"), "links")
 
 
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("x", "head").alias("a"), F.greatest("x", "head").alias("b")).distinct()
+
+
+def _mixed_buckets(keyed: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with the largest of these."""
+    components = stored(connected_components(links), "components").withColumnRenamed("node", "head")
+    placed = keyed.join(components, "head", "left").select("key", "head", F.coalesce("component", "head").alias("component"))
+    largest = (
+        placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    )
+    return stored(placed.join(largest, "key").select("key", "head", "component", "main"), "mixed-buckets")
+
+
 def near_duplicate_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold_pct: int = 75
 ) -> DataFrame:
@@ -160,21 +180,16 @@ def near_duplicate_components(
     pairs = keyed.filter("first < head").select(F.col("first").alias("a"), F.col("head").alias("b")).distinct()
     links = _confirmed(pairs, signatures, sets, threshold_pct)
 
-    # Buckets that still hold several components, and the largest of these in each.
-    placed = keyed.join(stored(connected_components(links), "components").withColumnRenamed("node", "head"), "head", "left").select(
-        "key", "head", F.coalesce("component", "head").alias("component")
-    )
-    largest = (
-        placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    )
-    mixed = stored(placed.join(largest, "key").select("key", "head", "component", "main"), "mixed-buckets")
-    others = mixed.filter("component <> main").select("key", F.col("head").alias("x"), F.col("component").alias("apart"))
-    pairs = (
-        others.join(mixed, "key").filter("apart <> component")
-        .select(F.least("x", "head").alias("a"), F.greatest("x", "head").alias("b")).distinct()
-    )
-    links = links.union(_confirmed(pairs, signatures, sets, threshold_pct))
+    mixed = _mixed_buckets(keyed, links)
+    drawn = mixed.filter("component = main").groupBy("key").agg(F.min_by("head", F.xxhash64("key", "head")).alias("x"))
+    links = links.union(_confirmed(_pairs(mixed.filter("component <> main").join(drawn, "key")), signatures, sets, threshold_pct))
+
+    mixed = _mixed_buckets(keyed, links)
+    mixed = mixed.join(signatures, "head")
+    others = mixed.filter("component <> main").select("key", F.col("head").alias("x"), F.col("component").alias("apart"), F.col("bits").alias("y"))
+    # The estimate is part of the join, so pairs that only share a common passage are never written out.
+    near = others.join(mixed, (others["key"] == mixed["key"]) & (F.col("apart") != F.col("component")) & _similar(F.col("y"), F.col("bits"), threshold_pct))
+    links = links.union(_confirmed(_pairs(near), signatures, sets, threshold_pct))
 
     within = members.join(heads, ["f1", "f2"]).select("id", "head")
     near = connected_components(links).select(F.col("node").alias("head"), "component")

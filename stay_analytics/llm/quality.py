@@ -112,7 +112,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
         dealt.select("lang", "block", "text").mapInPandas(_distinct_grams, schema).select("lang", "block", "gram").distinct(),
         "block-ngrams",
     )
-    model = stored(probabilities(counts, held.select("lang", "gram").distinct()), "ngram-probabilities")
+    model = probabilities(counts, stored(held.select("lang", "gram").distinct(), "held-ngrams"))
     slices = held.join(model, ["lang", "gram"]).select("lang", "block", "gram", "p")
     kind = docs.schema[id_col].dataType.simpleString()
     return (
