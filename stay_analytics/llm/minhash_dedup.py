@@ -32,9 +32,9 @@ ROWS = 7
 BANDS = 75
 BITS = 2
 # Minima whose low bits are kept.
-SIGNED = 256
+SIGNED = 512
 # Standard errors by which an estimate may miss the threshold before a pair is ruled out.
-MARGIN = 6
+MARGIN = 4
 
 _rng = np.random.default_rng(20240501)
 _FACTOR = _rng.integers(0, 2**32, ROWS * BANDS, dtype=np.uint32)[:, None] | np.uint32(1)
