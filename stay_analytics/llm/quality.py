@@ -26,6 +26,8 @@ from .storage import stored
 BLOCK_CHARS = 24_000_000
 # Characters whose n-grams a task counts at once.
 COUNTED_CHARS = 2_000_000
+# Trusted ids up to which they go to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 # Letters that a word needs before it can be the oddest one.
 WORD_LETTERS = 5
 QUANTILE = 0.98
@@ -101,7 +103,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     else:
         block = F.pmod(F.xxhash64("row"), F.lit(blocks))
     dealt = base.withColumn("block", F.coalesce(block.cast("long"), F.lit(0)))
-    ids = trusted.select(F.col(id_col).alias("row")).distinct()
+    ids = stored(trusted.select(F.col(id_col).alias("row")).distinct(), "trusted-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     schema = "lang string, block long, gram long, n long"
     counts = stored(
         dealt.join(ids, "row", "left_semi").select("lang", F.lit(0).alias("block"), "text").mapInPandas(_distinct_grams, schema)
