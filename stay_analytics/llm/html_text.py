@@ -89,7 +89,7 @@ def parse(page: str) -> list[Element]:
     elements, place, last = [root], 0, page.rfind(">") + 1
     while True:
         token = TOKEN.search(page, place, last)
-        text = page[place : token.start() if token else len(page)]
+        text = page[place : token.start()] if token else page[place:].partition("<!--")[0]
         if text:
             at.parts.append(text)
         if not token:
