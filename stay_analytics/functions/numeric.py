@@ -28,10 +28,13 @@ def pearson(y: Column, x: Column) -> Column:
     """Pearson correlation over the rows where both sides are non-null.
 
     Null, rather than an error or NaN, when fewer than two pairs exist or
-    either side is constant: ``regr_sxx`` is then exactly 0 and
-    ``try_divide`` yields null. Aggregate expression; use inside ``agg``.
+    either side is constant. Constancy is told by the least and greatest
+    value, since merging partitions can leave a tiny variance behind.
+    Aggregate expression; use inside ``agg``.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    paired = y.isNotNull() & x.isNotNull()
+    varies = [F.min(F.when(paired, c)) < F.max(F.when(paired, c)) for c in (y, x)]
+    return F.when(varies[0] & varies[1], F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def mean_rounded(col: Column | str, digits: int = 0) -> Column:

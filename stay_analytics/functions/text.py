@@ -7,22 +7,14 @@ whole-stage code generation on every executor with no Python worker.
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks whose compatibility decomposition (NFKD) matters for place
-# names: Latin-1 Supplement through IPA Extensions, Latin Extended Additional,
-# general punctuation and letter-like symbols, alphabetic presentation forms
-# (ligatures) and the half-width / full-width forms.
-_FOLD_RANGES = (
-    (0x00A0, 0x02AF),
-    (0x1E00, 0x1EFF),
-    (0x2000, 0x218F),
-    (0xFB00, 0xFB4F),
-    (0xFF00, 0xFFEF),
-)
+# Separate the entries and the two sides of each in the text form of the expansion map.
+_NEXT, _TO = "\x1e", "\x1f"
 
 
 def _strip_marks(text: str) -> str:
@@ -31,45 +23,53 @@ def _strip_marks(text: str) -> str:
 
 @functools.lru_cache(maxsize=1)
 def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Derive the folding tables from the Unicode database.
+    """Derive the folding tables from the Unicode database, for all characters.
 
     Returns the source and target strings for a one-to-one ``translate`` and
     the list of one-to-many replacements (ligatures such as U+FB01 'fi').
     Characters whose folded form is empty are mapped to the empty string.
     """
     src, dst, multi = [], [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            if unicodedata.category(ch) in ("Cn", "Cs", "Co"):
-                continue
-            folded = _strip_marks(ch)
-            if folded == ch or (not folded and unicodedata.category(ch) == "Mn"):
-                continue
-            if len(folded) == 1:
-                src.append(ch)
-                dst.append(folded)
-            else:
-                multi.append((ch, folded))
+    for cp in range(0x80, sys.maxunicode + 1):
+        ch = chr(cp)
+        if unicodedata.is_normalized("NFKD", ch) or unicodedata.category(ch) in ("Cn", "Cs", "Co"):
+            continue
+        folded = _strip_marks(ch)
+        if len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+        else:
+            multi.append((ch, folded))
     return "".join(src), "".join(dst), tuple(multi)
 
 
+def _any_of(points: list[int]) -> str:
+    """A character class for ascending code points, written as ranges."""
+    starts = [p for i, p in enumerate(points) if i == 0 or points[i - 1] != p - 1]
+    ends = [p for i, p in enumerate(points) if i == len(points) - 1 or points[i + 1] != p + 1]
+    return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(starts, ends, strict=True)) + "]"
+
+
+@functools.lru_cache(maxsize=1)
+def _combining_marks() -> str:
+    return _any_of([p for p in range(0x80, sys.maxunicode + 1) if unicodedata.combining(chr(p))]) + "+"
+
+
 def fold_accents(col: Column) -> Column:
     """Compatibility-decompose and drop combining marks, as NFKD + strip marks.
 
-    One-to-one foldings run as a single ``translate``; the few one-to-many
-    forms (ligatures, fractions) as ``replace``; free-standing combining
-    marks are removed with a regular expression.
+    One-to-one foldings run as a single ``translate``; one-to-many forms
+    (ligatures, fractions, syllables) are looked up character by character,
+    only in texts that hold one; free-standing combining marks are removed with
+    a regular expression.
     """
     src, dst, multi = _fold_tables()
     out = F.translate(col, src, dst)
-    expanded = out
-    for ch, folded in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
-    # The replace chain runs only on the rare texts holding such a form.
-    needs_expansion = out.rlike("[" + "".join(ch for ch, _ in multi) + "]")
+    forms = F.str_to_map(F.lit(_NEXT.join(ch + _TO + folded for ch, folded in multi)), F.lit(_NEXT), F.lit(_TO))
+    expanded = F.array_join(F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(forms, c), c)), "")
+    needs_expansion = out.rlike(_any_of([ord(ch) for ch, _ in multi]))
     out = F.when(needs_expansion, expanded).otherwise(out)
-    return F.regexp_replace(out, r"\p{Mn}+", "")
+    return F.regexp_replace(out, _combining_marks(), "")
 
 
 def strip_outer_space(col: Column) -> Column:

@@ -179,10 +179,10 @@ def weekly_wave_rows(prices: DataFrame) -> DataFrame:
     )
     keys = ["city", "week_start"]
     latest = rows.groupBy(*keys).agg(F.max("wave_date").alias("wave_date"))
-    wave = rows.join(F.broadcast(latest), [*keys, "wave_date"])
+    wave = rows.join(latest, [*keys, "wave_date"])
     bounds = price_bounds(wave, keys)
     return (
-        wave.join(F.broadcast(bounds), keys)
+        wave.join(bounds, keys)
         .where(F.col("price").between(F.col("p01"), F.col("p99")))
         .withColumnRenamed("wave_date", "source_wave_date")
     )
@@ -338,7 +338,7 @@ def calendar_occupancy(prices: DataFrame, cuts: DataFrame, stay_from: str | dt.d
     per_listing = rows.groupBy("city", "airbnb_listing_id").agg(
         F.count_distinct(F.when(F.col("price").isNotNull(), F.col("stay_date"))).alias("_priced")
     )
-    ratio = per_listing.join(F.broadcast(available), "city").withColumn(
+    ratio = per_listing.join(available, "city").withColumn(
         "_ratio", F.col("_priced") / F.col("_available")
     )
     return (
@@ -396,7 +396,7 @@ def adr_history(prices: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, weeks:
     )
     latest = rows.groupBy("city", "week_start").agg(F.max("wave_date").alias("wave_date"))
     return (
-        rows.join(F.broadcast(latest), ["city", "week_start", "wave_date"])
+        rows.join(latest, ["city", "week_start", "wave_date"])
         .groupBy("city", "week_start", "wave_date")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.median("price").alias("median_adr"))
     )

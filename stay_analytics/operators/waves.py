@@ -46,7 +46,7 @@ def latest_wave_prices(prices: DataFrame, grain: str = "market") -> DataFrame:
     keys = GRAINS[grain]
     rows = with_capture_day(prices).withColumn("week_start", week_start(F.col("wave_date")))
     latest = rows.groupBy(*keys).agg(F.max("wave_date").alias("wave_date"))
-    return rows.join(F.broadcast(latest), [*keys, "wave_date"]).select(
+    return rows.join(latest, [*keys, "wave_date"]).select(
         "airbnb_listing_id", "city", "week_start", "wave_date", "aquisition_date", "stay_date",
         "price", *[c for c in ("ingested_at", "source_file") if c in prices.columns],
     )
@@ -76,7 +76,7 @@ def trim_price_outliers(prices: DataFrame, grain: str = "market") -> DataFrame:
         rows = rows.withColumn("week_start", week_start(utc_day(F.col("aquisition_date"))))
     bounds = price_bounds(rows, keys)
     return (
-        rows.join(F.broadcast(bounds), keys)
+        rows.join(bounds, keys)
         .where(F.col("price").between(F.col("p01"), F.col("p99")))
         .select("airbnb_listing_id", "city", "aquisition_date", "stay_date", "price", "p01", "p99")
     )

@@ -130,18 +130,17 @@ def batch_investment_run(spark: SparkSession, source_dir: str, wave_day=DEFAULT_
 
 def overwrite_market_weeks(spark: SparkSession, source_dir: str, slices: DataFrame | None = None,
                            out_dir: str | None = None) -> DataFrame:
-    """Write weekly gold by (city, week_start), then replace slices again.
+    """Replace slices (city, week_start) of the weekly gold table.
 
-    ``slices`` holds (city, week_start) pairs to reprocess; by default each
-    market's latest week. Only those partitions are rewritten; the result
-    read back equals a single full write.
+    ``slices`` holds the pairs to reprocess; the files of all others stay as
+    they are. Without it the whole table is written, and then each market's
+    latest week again: the result read back equals a single full write.
     """
     out = _out(spark, out_dir, "gold")
     path = f"{out}/market_metrics"
-    m = MarketInputs(spark, source_dir)
-    gold = m.gold_table()
-    sinks.overwrite_slices(gold, path, ["city", "week_start"])
     if slices is None:
+        gold = MarketInputs(spark, source_dir).gold_table()
+        sinks.overwrite_slices(gold, path, ["city", "week_start"])
         slices = gold.groupBy("city").agg(F.max("week_start").alias("week_start"))
     again = MarketInputs(spark, source_dir).gold().join(slices.select("city", "week_start"),
                                                         ["city", "week_start"], "left_semi")

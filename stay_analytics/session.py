@@ -59,21 +59,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Writes it as a reliable checkpoint in the shared checkpoint folder, so a
     lost executor does not force the whole upstream plan to rerun and later
-    plans built on it stay small. Without a configured checkpoint folder the
-    result is persisted instead (recomputed from lineage if a block is lost).
+    plans built on it stay small.
     """
     spark = df.sparkSession
-    try:
-        has_dir = bool(checkpoint_root(spark))
-    except RuntimeError:
-        has_dir = False
-    if has_dir:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        # Persist first so that writing the checkpoint reads the computed
-        # partitions instead of running the upstream plan a second time.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = df.checkpoint(eager=True)
-        df.unpersist()
-        return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    # Persist first so that writing the checkpoint reads the computed
+    # partitions instead of running the upstream plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

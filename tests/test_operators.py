@@ -230,4 +230,4 @@ def test_spearman_matches_pandas_average_ranks(spark):
     want = pdf["y"].rank().corr(pdf["x"].rank())
     assert abs(got["star_rating"].spearman - want) < 1e-9
     assert abs(got["star_rating"].pearson - pdf["y"].corr(pdf["x"])) < 1e-9
-    assert "superhost" not in got
+    assert (got["superhost"].n_pairs, got["superhost"].pearson, got["superhost"].spearman) == (0, None, None)
