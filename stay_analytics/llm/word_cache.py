@@ -9,11 +9,11 @@ from typing import Any
 class WordCache(dict):
     """Looks words up by their bytes and computes those it lacks in one call.
 
-    At most ``limit`` words are kept; a fuller cache starts anew, which costs
-    time and never changes a result.
+    At most ``limit`` words are kept. A full cache keeps what it has, which
+    are mostly the frequent words, and computes others each time they come.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[Any]], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[bytes]], list[Any]], limit: int = 1_000_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -21,9 +21,10 @@ class WordCache(dict):
         """The results of a text's words, which ASCII white space separates, in order."""
         words = (text or "").encode("utf-8", "surrogatepass").split()
         new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(dict.fromkeys(words))
-            self.update(zip(new, self.compute(new), strict=True))
-        return [self[w] for w in words]
+        if not new:
+            return [self[w] for w in words]
+        found = dict(zip(new, self.compute(new), strict=True))
+        if len(self) + len(new) <= self.limit:
+            self.update(found)
+            return [self[w] for w in words]
+        return [found[w] if w in found else self[w] for w in words]
