@@ -165,12 +165,12 @@ def review_occupancy(reviews: DataFrame, cuts_with_city: DataFrame, as_of: str |
 # Weekly gold -----------------------------------------------------------------
 
 def weekly_wave_rows(prices: DataFrame) -> DataFrame:
-    """Non-null price rows of each market-week's latest capture day, trimmed.
+    """Non-null price rows of each market-week's wave, trimmed.
 
-    Keeps rows of the latest capture day per city and week
-    (``source_wave_date``), then those within [p01, p99] of that wave.
-    Both lookups are grouped aggregates with one row per market-week,
-    broadcast back onto the fact rows.
+    The wave (``source_wave_date``) is the latest capture day with at least
+    half as many rows as the week's fullest day, so the few rows of a capture
+    that runs past midnight do not stand for the week. Of its rows, those
+    within [p01, p99] of that wave stay.
     """
     rows = (
         prices.where(F.col("price").isNotNull())
@@ -178,7 +178,12 @@ def weekly_wave_rows(prices: DataFrame) -> DataFrame:
         .withColumn("week_start", week_start(F.col("wave_date")))
     )
     keys = ["city", "week_start"]
-    latest = rows.groupBy(*keys).agg(F.max("wave_date").alias("wave_date"))
+    days = rows.groupBy(*keys, "wave_date").agg(F.count(F.lit(1)).alias("n"))
+    fullest = F.max("n").over(Window.partitionBy(*keys))
+    latest = (
+        days.withColumn("full_enough", 2 * F.col("n") >= fullest).where("full_enough")
+        .groupBy(*keys).agg(F.max("wave_date").alias("wave_date"))
+    )
     wave = rows.join(latest, [*keys, "wave_date"])
     bounds = price_bounds(wave, keys)
     return (
@@ -188,6 +193,16 @@ def weekly_wave_rows(prices: DataFrame) -> DataFrame:
     )
 
 
+def prices_of_weeks(prices: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Price rows captured in the given market-weeks (city, week_start)."""
+    captured = F.struct("city", week_start(utc_day(F.col("aquisition_date"))).alias("week_start"))
+    return (
+        prices.withColumn("_week", captured)
+        .join(weeks.select(F.struct("city", "week_start").alias("_week")), "_week", "left_semi")
+        .drop("_week")
+    )
+
+
 def market_metrics(prices: DataFrame, cuts: DataFrame, cut_occupancy: DataFrame,
                    updated_at: dt.datetime | None = None, with_files: bool = False) -> DataFrame:
     """Weekly gold per market, suburb, bedroom bucket and week.

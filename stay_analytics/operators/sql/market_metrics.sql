@@ -29,7 +29,13 @@ det as (
   select airbnb_listing_id, city, price, cast(timezone('UTC', aquisition_date) as date) as wave_date
   from calendar_prices where price is not null
 ), pw as (select *, cast(date_trunc('week', wave_date) as date) as week_start from p),
-latest as (select city, week_start, max(wave_date) as wave_date from pw group by city, week_start),
+days as (select city, week_start, wave_date, count(*) as n from pw group by all),
+latest as (
+  select city, week_start, max(wave_date) as wave_date
+  from days d
+  where 2 * n >= (select max(n) from days f where f.city = d.city and f.week_start = d.week_start)
+  group by city, week_start
+),
 wave as (select pw.* from pw join latest l using (city, week_start, wave_date)),
 bounds as (
   select city, week_start, quantile_cont(price, 0.01) as p01, quantile_cont(price, 0.99) as p99

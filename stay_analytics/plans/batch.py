@@ -19,12 +19,11 @@ from stay_analytics.operators import clean, market
 from stay_analytics.plans import markets
 from stay_analytics.plans.markets import MarketInputs
 from stay_analytics.plans.reports import ModelInputs
-from stay_analytics.session import run_folder
+from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources import sinks
+from stay_analytics.sources.gold import read_gold, write_gold
 from stay_analytics.sources.tables import Sources
 
-GOLD_SCHEMA = market.GOLD_SCHEMA
-
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("level", T.StringType()),
@@ -105,6 +104,14 @@ def answers_from_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def investment_answers(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write the investment model's answer document of each market; return them read back."""
+    out = _out(spark, out_dir, "answers")
+    sinks.write_json_per_market(ModelInputs(spark, source_dir, wave_day).answers(), out)
+    return answers_from_files(spark, out)
+
+
 def batch_investment_run(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY,
                          assumptions: Assumptions = DEFAULT_ASSUMPTIONS, out_dir: str | None = None) -> DataFrame:
     """The whole batch job: raw tables to silver, gold and per-market answers.
@@ -138,14 +145,12 @@ def overwrite_market_weeks(spark: SparkSession, source_dir: str, slices: DataFra
     """
     out = _out(spark, out_dir, "gold")
     path = f"{out}/market_metrics"
+    inputs = MarketInputs(spark, source_dir)
     if slices is None:
-        gold = MarketInputs(spark, source_dir).gold_table()
-        sinks.overwrite_slices(gold, path, ["city", "week_start"])
-        slices = gold.groupBy("city").agg(F.max("week_start").alias("week_start"))
-    again = MarketInputs(spark, source_dir).gold().join(slices.select("city", "week_start"),
-                                                        ["city", "week_start"], "left_semi")
-    sinks.overwrite_slices(again, path, ["city", "week_start"])
-    return sinks.read_partitioned(spark, path, GOLD_SCHEMA)
+        write_gold(inputs.gold(), path)
+        slices = materialize(read_gold(spark, path).groupBy("city").agg(F.max("week_start").alias("week_start")))
+    write_gold(materialize(inputs.gold(weeks=slices)), path, slices)
+    return read_gold(spark, path)
 
 
 def export_market_files(spark: SparkSession, source_dir: str, fmt: str = "csv", as_of=DEFAULT_AS_OF,

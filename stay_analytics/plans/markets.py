@@ -15,7 +15,8 @@ from stay_analytics.config import DEFAULT_AS_OF, DEFAULT_WAVE_DAY
 from stay_analytics.functions.dates import as_date
 from stay_analytics.operators import clean, costs, market, studies
 from stay_analytics.plans.reports import WaveInputs, _memo
-from stay_analytics.session import materialize
+from stay_analytics.session import materialize, run_folder
+from stay_analytics.sources.gold import read_gold, write_gold
 from stay_analytics.sources.tables import Sources
 
 
@@ -46,13 +47,17 @@ class MarketInputs:
         occ = market.listing_review_occupancy(self.src.reviews())
         return market.review_occupancy_by_cut(occ, self.cuts())
 
-    def gold(self, with_files: bool = False) -> DataFrame:
-        return market.market_metrics(self.prices(), self.cuts(), self.weekly_occupancy(), self.updated_at,
-                                     with_files)
+    def gold(self, with_files: bool = False, weeks: DataFrame | None = None) -> DataFrame:
+        """The weekly gold, of all market-weeks or of those in ``weeks`` (city, week_start)."""
+        prices = self.prices() if weeks is None else market.prices_of_weeks(self.prices(), weeks)
+        return market.market_metrics(prices, self.cuts(), self.weekly_occupancy(), self.updated_at, with_files)
 
     @_memo
     def gold_table(self) -> DataFrame:
-        return materialize(self.gold())
+        """The weekly gold, written by city and week and read back."""
+        path = run_folder(self.spark, "market-metrics")
+        write_gold(self.gold(), path)
+        return read_gold(self.spark, path)
 
 
 def review_occupancy(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -62,8 +67,11 @@ def review_occupancy(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def market_metrics(spark: SparkSession, source_dir: str, updated_at: dt.datetime | None = None) -> DataFrame:
-    """Weekly gold: listings, ADR quartiles, occupancy, RevPAR, low-sample flag."""
-    return MarketInputs(spark, source_dir, updated_at).gold()
+    """Weekly gold: listings, ADR quartiles, occupancy, RevPAR, low-sample flag.
+
+    Writes the table by city and week into a new folder and returns it read back.
+    """
+    return MarketInputs(spark, source_dir, updated_at).gold_table()
 
 
 def rank_cuts(spark: SparkSession, source_dir: str, measure: str = "adr_median") -> DataFrame:
@@ -168,7 +176,8 @@ def system_price(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> D
 def portfolio_vs_market(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Managed listings' wave price against their cut's market ADR."""
     w = WaveInputs(spark, source_dir, wave_day)
-    return studies.portfolio_vs_market(w.src.managed(), w.wave(), w.details(), w.location(), w.by_suburb_bedrooms())
+    details = clean.latest_details(w.details())
+    return studies.portfolio_vs_market(w.src.managed(), w.wave(), details, w.location(), w.by_suburb_bedrooms())
 
 
 def suburb_comparison(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, days: int = 28) -> DataFrame:

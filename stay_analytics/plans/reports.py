@@ -415,11 +415,6 @@ def best_build_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAV
         "city", "suburb", "chosen_mix", "roi_2027_pct", "equals_best_revenue_suburb")
 
 
-def investment_answers(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
-    """Per-market answer document of the investment model."""
-    return ModelInputs(spark, source_dir, wave_day).answers()
-
-
 def roi_sensitivity(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Projections under conservative, base and optimistic occupancy."""
     m = ModelInputs(spark, source_dir, wave_day)

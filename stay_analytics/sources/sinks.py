@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of a folder together, so that it gets few files; large folders are split."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table; rerunning yields identical contents."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_slices(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; keep the others."""
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stay_analytics.functions.numeric import pearson
 from stay_analytics.functions.text import fold_accents
 from stay_analytics.plans import batch
+from stay_analytics.sources.gold import read_gold
 from stay_analytics.sources.csv_landing import read_landing_csv
 
 
@@ -46,4 +47,4 @@ def test_replacing_a_slice_leaves_other_files_alone(spark, sf001, tmp_path):
     after = {str(p): p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
     changed = {os.path.dirname(p) for p in before.keys() ^ after.keys()}
     assert len(changed) == 1 and f"city={one.city}" in changed.pop()
-    assert batch.sinks.read_partitioned(spark, f"{out}/market_metrics", batch.GOLD_SCHEMA).count() == whole
+    assert read_gold(spark, f"{out}/market_metrics").count() == whole
