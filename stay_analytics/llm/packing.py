@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,6 +19,9 @@ from .word_cache import WordCache
 
 # Lengths whose exact combinations the least-squares fit considers: the most frequent ones.
 FITTED_LENGTHS = 192
+# ASCII letters, then marks: the tokenizer's model can take such words without the search for their parts.
+PLAIN_WORD = re.compile(rb"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
+NO_WORD = re.compile(rb"(?!)")
 # Pieces of equal length that one task numbers.
 NUMBERED_AT_ONCE = 50_000
 
@@ -27,14 +32,32 @@ def _word_ids(tokenizer_json: str) -> WordCache:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    model, plain = tokenizer.model, PLAIN_WORD if _splits_plainly(tokenizer) else NO_WORD
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        out, others = {}, []
+        for word in words:
+            parts = plain.fullmatch(word)
+            if parts:
+                ids = [t.id for part in parts.groups() if part for t in model.tokenize(part.decode().lower())]
+                out[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)
+        out.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(others, found, strict=True))
+        return [out[w] for w in words]
 
     return WordCache(encode)
 
 
+def _splits_plainly(tokenizer) -> bool:
+    """Whether a tokenizer lower-cases and cuts a plain word into its letters and its marks."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("Words.,"))
+    return [part for part, _ in parts] == ["words", ".,"]
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -63,8 +86,8 @@ def token_pieces(
         words = _word_ids(tokenizer_json)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = b"".join([*words.look_up(text), end])
+            for doc, found in zip(batch["id"], words.look_up(batch["text"]), strict=True):
+                ids = b"".join([*found, end])
                 rows += [(doc, i // width, i // 4, len(part := ids[i : i + width]) // 4, part) for i in range(0, len(ids), width)]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"]).astype({"id": batch["id"].dtype})
 

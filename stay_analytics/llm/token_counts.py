@@ -109,6 +109,6 @@ def count_tokens(
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = _counts(vocabulary)
         for texts in batches:
-            yield pd.Series([sum(words.look_up(t)) for t in texts], dtype="int64")
+            yield pd.Series([sum(counts) for counts in words.look_up(texts)], dtype="int64")
 
     return docs.withColumn(out_col, count(F.col(text_col)))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
+# Characters of text whose new words are computed in one call.
+CHARS_AT_ONCE = 1_000_000
+
 
 class WordCache(dict):
-    """Looks words up by their bytes and computes those it lacks in one call.
+    """Looks words up by their bytes and computes those it lacks in few calls.
 
     At most ``limit`` words are kept. A full cache keeps what it has, which
     are mostly the frequent words, and computes others each time they come.
@@ -17,14 +21,22 @@ class WordCache(dict):
         super().__init__()
         self.compute, self.limit = compute, limit
 
-    def look_up(self, text: str | None) -> list[Any]:
-        """The results of a text's words, which ASCII white space separates, in order."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if not new:
-            return [self[w] for w in words]
-        found = dict(zip(new, self.compute(new), strict=True))
+    def look_up(self, texts: Iterable[str | None]) -> Iterator[list[Any]]:
+        """Per text, the results of its words, which ASCII white space separates, in order."""
+        group, size = [], 0
+        for text in texts:
+            group.append((text or "").encode("utf-8", "surrogatepass").split())
+            size += len(text or "")
+            if size > CHARS_AT_ONCE:
+                yield from self._results(group)
+                group, size = [], 0
+        yield from self._results(group)
+
+    def _results(self, group: list[list[bytes]]) -> Iterator[list[Any]]:
+        new = [w for w in dict.fromkeys(chain.from_iterable(group)) if w not in self]
+        found = dict(zip(new, self.compute(new), strict=True)) if new else {}
         if len(self) + len(new) <= self.limit:
             self.update(found)
-            return [self[w] for w in words]
-        return [found[w] if w in found else self[w] for w in words]
+            found = {}
+        for words in group:
+            yield [found[w] if w in found else self[w] for w in words] if found else [self[w] for w in words]

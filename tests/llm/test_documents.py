@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -159,3 +160,15 @@ def test_empty_tables(docs):
     assert pack_pieces(token_pieces(none)).count() == 0
     assert classify_quality(none, none.select("doc_id")).count() == 0
     assert count_tokens(none).count() == 0
+
+
+def test_odd_words_have_the_tokenizers_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up words: contractions, marks around letters, control strings, accents and a very long word.
+    text = "Don't 'S's x'll, ''s .'s a.'s b'' I'm'' <|endoftext|> Áb É `'re' ' s. x_y_ \\ [] {|}~ ,'ve. a'" + " " + "Zq" * 5000
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    want = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    pieces = token_pieces(spark.createDataFrame([(7, text)], "doc_id long, text string")).orderBy("piece").collect()
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == want
