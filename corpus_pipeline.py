@@ -19,9 +19,10 @@ from stay_analytics.llm.storage import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that read unlike the trusted ones in their language."""
-    trusted = spark.read.parquet(f"{source_dir}/labels.parquet").filter("quality = 1 AND toxic = 0")
-    rejected = classify_quality(docs, trusted).filter("NOT accepted").select("doc_id")
+    """Drop documents that read unlike the trusted ones in their language, or like toxic ones."""
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    found = classify_quality(docs, labels.filter("quality = 1 AND toxic = 0"), toxic=labels.filter("toxic = 1"))
+    rejected = found.filter("NOT accepted").select("doc_id")
     return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 

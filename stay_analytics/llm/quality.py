@@ -8,6 +8,9 @@
 4. A document is rejected if its perplexity, or that of its oddest word, exceeds
    a quantile by more than a margin. The quantile is that of trusted documents
    in the same language which the model has not seen.
+5. Toxic words can be spelled like any other. Where toxic documents are known,
+   the words that mark them reject others that hold more of them than nearly
+   all trusted documents do.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .char_model import char_codes, grams, probabilities
 from .storage import stored
+from .toxic_words import toxicities
 
 # Characters of text in one block, on average.
 BLOCK_CHARS = 24_000_000
@@ -31,6 +35,7 @@ BROADCAST_IDS = 2_000_000
 # Letters that a word needs before it can be the oddest one.
 WORD_LETTERS = 5
 QUANTILE = 0.98
+TOXIC_QUANTILE = 0.99
 # Part by which a document's perplexity, and that of its oddest word, may exceed the quantile.
 MARGIN = 0.25
 WORD_MARGIN = 1.0
@@ -78,23 +83,35 @@ def _score_block(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     model = model.sort_values("gram")
     known, surprise = model["gram"].to_numpy(), -np.log(model["p"].to_numpy())
     rows = []
-    for row, lang, text in zip(docs["row"], docs["lang"], docs["text"], strict=True):
+    for row, lang, text, text_hash in zip(docs["row"], docs["lang"], docs["text"], docs["text_hash"], strict=True):
         if len(known) and text:
             each = surprise[np.searchsorted(known, grams(char_codes(text)))]
-            rows.append((row, lang, len(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
+            rows.append((row, lang, text_hash, len(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
         else:
-            rows.append((row, lang, len(text), None, None))
-    return pd.DataFrame(rows, columns=["row", "lang", "n_chars", "perplexity", "word_perplexity"]).astype({"perplexity": "float64", "word_perplexity": "float64"})
+            rows.append((row, lang, text_hash, len(text), None, None))
+    return pd.DataFrame(rows, columns=["row", "lang", "text_hash", "n_chars", "perplexity", "word_perplexity"]).astype({"perplexity": "float64", "word_perplexity": "float64"})
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """Documents as row (their id), lang, text and text_hash, without nulls in the last three."""
+    named = docs.select(F.col(id_col).alias("row"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return named.withColumn("text_hash", F.xxhash64("lang", "text"))
+
+
+def _sent(ids: DataFrame, name: str) -> DataFrame:
+    """Ids, stored, and marked to go to every executor if they are few enough."""
+    ids = stored(ids, name)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Per row: id, language, length, the document's perplexity and that of its oddest word.
+    """Per row: id, language, hash of language and text, length, the document's perplexity and that of its oddest word.
 
     ``trusted`` has the ids of the documents that train the model. Both
     figures are null for an empty text and for a language without trusted
     text. A null language is one of its own.
     """
-    base = docs.select(F.col(id_col).alias("row"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    base = _texts(docs, id_col, text_col, lang_col)
     # Neighbouring ids share a block: tables often lie in their order, and a batch then touches few blocks.
     rows, chars = base.agg(F.count("*"), F.sum(F.char_length("text"))).first()
     blocks = 1 + (chars or 0) // BLOCK_CHARS
@@ -103,9 +120,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     else:
         block = F.pmod(F.xxhash64("row"), F.lit(blocks))
     dealt = base.withColumn("block", F.coalesce(block.cast("long"), F.lit(0)))
-    ids = stored(trusted.select(F.col(id_col).alias("row")).distinct(), "trusted-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _sent(trusted.select(F.col(id_col).alias("row")).distinct(), "trusted-ids")
     schema = "lang string, block long, gram long, n long"
     counts = stored(
         dealt.join(ids, "row", "left_semi").select("lang", F.lit(0).alias("block"), "text").mapInPandas(_distinct_grams, schema)
@@ -121,7 +136,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     kind = docs.schema[id_col].dataType.simpleString()
     return (
         dealt.groupBy("lang", "block").cogroup(slices.groupBy("lang", "block"))
-        .applyInPandas(_score_block, f"row {kind}, lang string, n_chars long, perplexity double, word_perplexity double")
+        .applyInPandas(_score_block, f"row {kind}, lang string, text_hash long, n_chars long, perplexity double, word_perplexity double")
         .withColumnRenamed("row", id_col)
     )
 
@@ -135,6 +150,8 @@ def classify_quality(
     quantile: float = QUANTILE,
     margin: float = MARGIN,
     word_margin: float = WORD_MARGIN,
+    toxic: DataFrame | None = None,
+    toxic_quantile: float = TOXIC_QUANTILE,
 ) -> DataFrame:
     """Score every document and decide which to keep.
 
@@ -142,19 +159,37 @@ def classify_quality(
     ``accepted``. Either figure rejects a document if it lies more than its
     margin above the ``quantile`` of the trusted documents in the same
     language. Documents without a figure are accepted.
+
+    ``toxic`` has the ids of documents known to be toxic. With it, a document
+    is also rejected if its toxic words weigh more than the
+    ``toxic_quantile`` of the trusted documents in the same language.
     """
     known = trusted.select(id_col).distinct().withColumn("aside", F.pmod(F.xxhash64(id_col), F.lit(HELD_OUT)) == 0)
     scored = stored(
         perplexities(docs, known.filter("NOT aside"), id_col, text_col, lang_col),
         "perplexities",
     )
-    limit = lambda c, over: (F.percentile_approx(c, quantile, 10_000) * (1 + over)).alias(f"{c}_limit")
+    if toxic is None:
+        scored = scored.withColumn("toxicity", F.lit(0.0))
+    else:
+        texts = _texts(docs, id_col, text_col, lang_col)
+        side = lambda ids, is_toxic: ids.select(F.col(id_col).alias("row"), F.lit(is_toxic).alias("toxic")).distinct()
+        labelled = texts.join(_sent(side(known.filter("NOT aside"), False).union(side(toxic, True)), "labelled-ids"), "row")
+        found = toxicities(texts, labelled.select("lang", "text", "toxic"))
+        scored = stored(scored.join(found, "text_hash", "left").fillna(0.0, "toxicity"), "toxicities")
+    limit = lambda c, over: (F.percentile_approx(F.when(F.col("aside"), F.col(c)), quantile, 10_000) * (1 + over)).alias(f"{c}_limit")
     limits = (
-        scored.join(known.filter("aside"), id_col, "left_semi")
-        .groupBy("lang").agg(limit("perplexity", margin), limit("word_perplexity", word_margin))
+        scored.join(known, id_col)
+        .groupBy("lang").agg(
+            limit("perplexity", margin), limit("word_perplexity", word_margin),
+            F.percentile_approx("toxicity", toxic_quantile, 10_000).alias("toxicity_limit"),
+        )
     )
     excess = F.col("n_chars") * F.log(F.col("perplexity") / F.col("perplexity_limit"))
-    over = (excess > LEAST_EXCESS) | (F.col("word_perplexity") > F.col("word_perplexity_limit"))
+    over = (
+        (excess > LEAST_EXCESS) | (F.col("word_perplexity") > F.col("word_perplexity_limit"))
+        | (F.col("toxicity") > F.col("toxicity_limit"))
+    )
     return scored.join(limits, "lang", "left").select(
         id_col, "lang", "perplexity", "word_perplexity", (~F.coalesce(over, F.lit(False))).alias("accepted")
     )

@@ -45,8 +45,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
-    trusted = _table(spark, source_dir, "labels").filter("quality = 1 AND toxic = 0")
-    return classify_quality(_table(spark, source_dir, "documents"), trusted)
+    labels = _table(spark, source_dir, "labels")
+    return classify_quality(_table(spark, source_dir, "documents"), labels.filter("quality = 1 AND toxic = 0"), toxic=labels.filter("toxic = 1"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

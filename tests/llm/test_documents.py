@@ -152,6 +152,22 @@ def test_quality_on_unseen_documents(spark):
     assert sum(got[i] for i in range(200, 400) if i % 10 != 9) >= 176
 
 
+def test_toxic_words_of_ordinary_letters(spark):
+    # Made-up language; the "toxic" words are made up for the test, from the same syllables as all others.
+    rng = random.Random(6)
+    prose = lambda n: ["".join(rng.choices(["ta", "ro", "mi", "len", "so"], k=rng.randint(1, 4))) for _ in range(n)]
+    marks = ["tarolenmiso", "misorotalen", "lentasomiro", "rosotamilen"]
+    is_toxic = lambda i: i % 8 == 7
+    rows = [(i, " ".join(prose(150) + (rng.sample(marks, 2) if is_toxic(i) else [])), "xx", None, None) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (None, rows[7][1], "xx", None, None)], SCHEMA)
+    known = docs.filter("doc_id < 240")
+    toxic = known.filter("doc_id % 8 = 7").select("doc_id")
+    got = {r.doc_id: r.accepted for r in classify_quality(docs, known.filter("doc_id % 8 <> 7").select("doc_id"), toxic=toxic).collect()}
+    assert len(got) == 401 and not got[None]
+    assert not any(got[i] for i in range(240, 400) if is_toxic(i))
+    assert sum(got[i] for i in range(240, 400) if not is_toxic(i)) >= 130
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicate_components(none).count() == 0
@@ -159,6 +175,7 @@ def test_empty_tables(docs):
     assert substring_dedup.drop_repeated_substrings(none).count() == 0
     assert pack_pieces(token_pieces(none)).count() == 0
     assert classify_quality(none, none.select("doc_id")).count() == 0
+    assert classify_quality(none, none.select("doc_id"), toxic=none.select("doc_id")).count() == 0
     assert count_tokens(none).count() == 0
 
 
