@@ -8,7 +8,10 @@
 4. A document is rejected if its perplexity, or that of its oddest word, exceeds
    a quantile by more than a margin. The quantile is that of trusted documents
    in the same language which the model has not seen.
-5. Toxic words can be spelled like any other. Where toxic documents are known,
+5. A common word looks ordinary however often it follows itself. So a document
+   is also rejected if a few words repeat in it much longer than they do in
+   those unseen trusted documents.
+6. Toxic words can be spelled like any other. Where toxic documents are known,
    the words that mark them reject others that hold more of them than nearly
    all trusted documents do.
 """
@@ -41,6 +44,10 @@ MARGIN = 0.25
 WORD_MARGIN = 1.0
 # Nats of surprise beyond the limit that a document must hold in all; a few odd characters reject no short text.
 LEAST_EXCESS = 60.0
+# Words in a row that may repeat those just before them in any text, as in "no, no, no".
+FREE_REPEATS = 5
+# Longest group of words whose repetition counts.
+REPEATED_WORDS = 4
 # One in so many trusted documents sets the limits and is not trained on.
 HELD_OUT = 4
 
@@ -79,6 +86,16 @@ def word_scores(text: str, surprise: np.ndarray) -> float:
     return float(np.max((total[start + size] - total[start]) / size))
 
 
+def longest_repeat(text: str) -> int:
+    """The most words in a row that each equal the word one place before, or two, up to ``REPEATED_WORDS``."""
+    words = np.fromiter(map(hash, text.lower().split()), np.int64)
+    longest = 0
+    for back in range(1, min(REPEATED_WORDS + 1, len(words))):
+        breaks = np.flatnonzero(np.concatenate([[True], words[back:] != words[:-back], [True]]))
+        longest = max(longest, int(np.diff(breaks).max()) - 1)
+    return longest
+
+
 def _score_block(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     model = model.sort_values("gram")
     known, surprise = model["gram"].to_numpy(), -np.log(model["p"].to_numpy())
@@ -86,10 +103,10 @@ def _score_block(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     for row, lang, text, text_hash in zip(docs["row"], docs["lang"], docs["text"], docs["text_hash"], strict=True):
         if len(known) and text:
             each = surprise[np.searchsorted(known, grams(char_codes(text)))]
-            rows.append((row, lang, text_hash, len(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
+            rows.append((row, lang, text_hash, len(text), longest_repeat(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
         else:
-            rows.append((row, lang, text_hash, len(text), None, None))
-    return pd.DataFrame(rows, columns=["row", "lang", "text_hash", "n_chars", "perplexity", "word_perplexity"]).astype({"perplexity": "float64", "word_perplexity": "float64"})
+            rows.append((row, lang, text_hash, len(text), longest_repeat(text), None, None))
+    return pd.DataFrame(rows, columns=["row", "lang", "text_hash", "n_chars", "repeats", "perplexity", "word_perplexity"]).astype({"perplexity": "float64", "word_perplexity": "float64"})
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -105,9 +122,9 @@ def _sent(ids: DataFrame, name: str) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Per row: id, language, hash of language and text, length, the document's perplexity and that of its oddest word.
+    """Per row: id, language, hash of language and text, length, longest repetition, the document's perplexity and that of its oddest word.
 
-    ``trusted`` has the ids of the documents that train the model. Both
+    ``trusted`` has the ids of the documents that train the model. The last two
     figures are null for an empty text and for a language without trusted
     text. A null language is one of its own.
     """
@@ -136,7 +153,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     kind = docs.schema[id_col].dataType.simpleString()
     return (
         dealt.groupBy("lang", "block").cogroup(slices.groupBy("lang", "block"))
-        .applyInPandas(_score_block, f"row {kind}, lang string, text_hash long, n_chars long, perplexity double, word_perplexity double")
+        .applyInPandas(_score_block, f"row {kind}, lang string, text_hash long, n_chars long, repeats long, perplexity double, word_perplexity double")
         .withColumnRenamed("row", id_col)
     )
 
@@ -158,7 +175,8 @@ def classify_quality(
     Returns the id, the language, ``perplexity``, ``word_perplexity`` and
     ``accepted``. Either figure rejects a document if it lies more than its
     margin above the ``quantile`` of the trusted documents in the same
-    language. Documents without a figure are accepted.
+    language. So does a repetition of words beyond the ``quantile``. A language
+    without trusted documents has no limits, and its documents are accepted.
 
     ``toxic`` has the ids of documents known to be toxic. With it, a document
     is also rejected if its toxic words weigh more than the
@@ -182,13 +200,14 @@ def classify_quality(
         scored.join(known, id_col)
         .groupBy("lang").agg(
             limit("perplexity", margin), limit("word_perplexity", word_margin),
+            F.percentile_approx(F.when(F.col("aside"), F.col("repeats")), quantile, 10_000).alias("repeats_limit"),
             F.percentile_approx("toxicity", toxic_quantile, 10_000).alias("toxicity_limit"),
         )
     )
     excess = F.col("n_chars") * F.log(F.col("perplexity") / F.col("perplexity_limit"))
     over = (
         (excess > LEAST_EXCESS) | (F.col("word_perplexity") > F.col("word_perplexity_limit"))
-        | (F.col("toxicity") > F.col("toxicity_limit"))
+        | (F.col("repeats") > F.greatest("repeats_limit", F.lit(FREE_REPEATS))) | (F.col("toxicity") > F.col("toxicity_limit"))
     )
     return scored.join(limits, "lang", "left").select(
         id_col, "lang", "perplexity", "word_perplexity", (~F.coalesce(over, F.lit(False))).alias("accepted")

@@ -152,6 +152,18 @@ def test_quality_on_unseen_documents(spark):
     assert sum(got[i] for i in range(200, 400) if i % 10 != 9) >= 176
 
 
+def test_repeated_common_words(spark):
+    # Made-up language; the repetitive texts are made up for the test from its most common words.
+    rng = random.Random(8)
+    prose = lambda n: " ".join(rng.choices(["ta", "ro", "mi", "tarol", "misol", "lenta"], k=n))
+    rows = [(i, prose(150), "xx", None, None) for i in range(200)]
+    rows += [(200, "ta " * 60, "xx", None, None), (201, prose(40) + " ro mi" * 30, "xx", None, None), (202, "ta ta ta mi", "xx", None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r.accepted for r in classify_quality(docs, docs.filter("doc_id < 120").select("doc_id")).collect()}
+    assert not got[200] and not got[201] and got[202]
+    assert sum(got[i] for i in range(120, 200)) >= 70
+
+
 def test_toxic_words_of_ordinary_letters(spark):
     # Made-up language; the "toxic" words are made up for the test, from the same syllables as all others.
     rng = random.Random(6)
