@@ -2,8 +2,10 @@
 
 1. Equal vectors collapse to one class.
 2. In each pass every class gets a string of random hash bits, which side of
-   random planes it lies on. Classes are sorted by it, and each is compared
-   with its next neighbours. Similar vectors share a long start in some pass.
+   random planes it lies on. The planes go through the mean of its label, so
+   they part vectors that all point in similar directions. Classes are sorted
+   by the bits, and each is compared with its next neighbours. Similar vectors
+   share a long start in some pass; large and dense labels get more passes.
 3. Verified pairs of all passes form components.
 4. Inside a component, links are counted in blocks of bounded size.
 
@@ -22,7 +24,11 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .storage import stored
 
+# Passes of any label, and those that a label can get if it is large or dense.
 PASSES = 12
+MOST_PASSES = 96
+# Share of linked pairs that may lie outside the window in every pass.
+MISSED = 0.002
 NEIGHBOURS = 48
 BITS = 64
 # Classes of one component that a counting task holds from either side.
@@ -36,14 +42,63 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number and sum of the unit vectors of each label in a batch."""
+    for batch in batches:
+        rows = [(label, dims, len(at), _unit(at["vector"]).sum(axis=0)) for (label, dims), at in batch.groupby(["label", "dims"], sort=False)]
+        yield pd.DataFrame(rows, columns=["label", "dims", "n", "total"])
+
+
+def passes_needed(n: int, spread: float, least: float) -> int:
+    """Passes after which all but ``MISSED`` of the pairs at cosine ``least`` have met.
+
+    ``spread`` is the mean squared distance of the label's ``n`` unit vectors from their mean.
+    """
+    # Seen from the mean, a pair at the least cosine lies at this one.
+    cosine = 1 - (1 - least) / max(spread, 1e-9)
+    agree = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+    # So many bits part a label into groups as large as the window; a pair must agree in all.
+    bits = max(0.0, np.log2(n / NEIGHBOURS))
+    meet = agree**bits
+    needed = np.log(MISSED) / np.log1p(-meet) if 0 < meet < 1 else (1 if meet else MOST_PASSES)
+    return int(np.clip(np.ceil(needed), PASSES, MOST_PASSES))
+
+
+def _label_means(classes: DataFrame, least: float) -> DataFrame:
+    """Mean unit vector and passes of every label with more vectors than a window holds."""
+    sized = classes.select("label", F.size("vector").alias("dims"), "vector")
+    large = sized.groupBy("label", "dims").agg(F.count("*").alias("n")).filter(F.col("n") > NEIGHBOURS).select("label", "dims")
+    label_type = classes.schema["label"].dataType.simpleString()
+    sums = stored(
+        sized.join(large, ["label", "dims"], "left_semi").mapInPandas(_sums, f"label {label_type}, dims int, n long, total array<double>"), "label-sums"
+    )
+    means = (
+        sums.select("label", "dims", "n", F.posexplode("total").alias("at", "part"))
+        .groupBy("label", "dims", "at").agg((F.sum("part") / F.sum("n")).alias("part"), F.sum("n").alias("n"))
+        .groupBy("label", "dims").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("at", "part")))["part"].alias("mean"))
+    )
+
+    @F.pandas_udf("int")
+    def passes(n: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series([passes_needed(a, b, least) for a, b in zip(n, spread, strict=True)], dtype="int32")
+
+    spread = 1 - F.aggregate("mean", F.lit(0.0), lambda total, x: total + x * x)
+    return stored(means.select("label", "dims", "mean", passes("n", spread).alias("passes")), "label-means")
+
+
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each class once per pass, with its hash bits as a sortable string."""
+    """Each class once per pass of its label, with its hash bits as a sortable string."""
     for batch in batches:
-        for size, rows in batch.groupby(batch["vector"].map(len), sort=False):
-            planes = np.random.default_rng(20240601).standard_normal((size, PASSES * BITS))
-            bits = np.packbits(_unit(rows["vector"]) @ planes > 0, axis=1).reshape(len(rows), PASSES, -1)
-            for turn in range(PASSES):
-                yield rows.assign(turn=turn, dims=size, bits=[b.tobytes() for b in bits[:, turn]])
+        for (size, passes), rows in batch.groupby(["dims", "passes"], sort=False):
+            unit = _unit(rows["vector"])
+            for _, at in rows.reset_index(drop=True).groupby("label", sort=False):
+                if at["mean"].iloc[0] is not None:
+                    unit[at.index] -= at["mean"].iloc[0]
+            rows = rows[["head", "label", "vector", "dims"]]
+            for turn in range(passes):
+                planes = np.random.default_rng((20240601, turn)).standard_normal((size, BITS))
+                bits = np.packbits(unit @ planes > 0, axis=1)
+                yield rows.assign(turn=turn, bits=[b.tobytes() for b in bits])
 
 
 def _neighbour_links(least: float):
@@ -111,7 +166,8 @@ def near_duplicate_vectors(
     label_type = classes.schema["label"].dataType.simpleString()
     order = ["turn", "label", "dims", "bits", "head"]
     links = (
-        classes.select("head", "label", "vector")
+        classes.select("head", "label", F.size("vector").alias("dims"), "vector")
+        .join(_label_means(classes, least_cosine), ["label", "dims"], "left").fillna(PASSES, "passes")
         .mapInPandas(_hashed, f"head long, label {label_type}, vector array<double>, turn int, dims int, bits binary")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInPandas(_neighbour_links(least_cosine), "a long, b long")

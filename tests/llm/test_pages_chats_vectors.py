@@ -76,3 +76,18 @@ def test_vectors_equal_brute_force(spark):
     want = {i: (int(linked[i].sum()) - 1, int(np.flatnonzero(reach[i])[0])) for i in range(n)}
     assert got == want | {i: (0, i) for i in range(n, n + len(odd))}
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_links_in_a_dense_label(spark):
+    rng = np.random.default_rng(11)
+    # All vectors point in similar directions, as embeddings of one topic do; every second one is a near copy of the one before.
+    spread = rng.standard_normal((3000, 96))
+    spread[1::2] = spread[::2] + 0.75 * rng.standard_normal((1500, 96))
+    spread /= np.linalg.norm(spread, axis=1, keepdims=True)
+    vectors = np.c_[np.full(3000, 4.4), spread]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert (want > 0).mean() > 0.9
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(df).collect()}
+    assert sum(got[i] == n for i, n in enumerate(want)) >= 0.995 * 3000
