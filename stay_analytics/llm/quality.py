@@ -209,6 +209,6 @@ def classify_quality(
         (excess > LEAST_EXCESS) | (F.col("word_perplexity") > F.col("word_perplexity_limit"))
         | (F.col("repeats") > F.greatest("repeats_limit", F.lit(FREE_REPEATS))) | (F.col("toxicity") > F.col("toxicity_limit"))
     )
-    return scored.join(limits, "lang", "left").select(
+    return scored.join(F.broadcast(limits), "lang", "left").select(
         id_col, "lang", "perplexity", "word_perplexity", (~F.coalesce(over, F.lit(False))).alias("accepted")
     )
