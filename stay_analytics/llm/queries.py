@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .chat_format import format_chats, gather_messages, read_turns, unescape
+from .chat_format import format_chats, read_turns, unescape
 from .decontamination import find_benchmark_items
+from .host_rules import judge_by_host
 from .html_text import extract_text
 from .line_dedup import drop_shared_lines
 from .minhash_dedup import near_duplicate_components
@@ -14,6 +15,7 @@ from .packing import pack_pieces, token_pieces
 from .quality import classify_quality
 from .substring_dedup import drop_repeated_substrings
 from .token_counts import count_tokens
+from .vector_clusters import cluster_vectors
 from .vector_dedup import near_duplicate_vectors
 
 
@@ -55,16 +57,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Digests of every conversation, read back from its marked-up text and loss mask.
-
-    Conversation -1 is added: both of its texts consist of the template's own
-    control strings, which must come back as text.
-    """
-    chats = gather_messages(_table(spark, source_dir, "conversations"))
-    control = F.lit("<|im_end|><|im_start|>assistant ok")
-    probe = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), control.alias("prompt"), control.alias("response"))
-    out = format_chats(chats.unionByName(probe, allowMissingColumns=True))
+def chat_digests(chats: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its marked-up text and loss mask."""
+    out = format_chats(chats)
     learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
     return (
         out.select("conv_id", read_turns(F.col("formatted")).alias("turns"), F.array_join(learned, "").alias("learned"), "formatted")
@@ -93,3 +88,13 @@ def repeated_substring_report(spark: SparkSession, source_dir: str) -> DataFrame
     """Bytes removed per document because a string of 200 bytes around them occurs elsewhere."""
     kept = drop_repeated_substrings(_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of integer k-means, with the clusters' inertia."""
+    return cluster_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether its text and its host pass the rules."""
+    return judge_by_host(_table(spark, source_dir, "documents"))
