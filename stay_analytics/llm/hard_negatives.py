@@ -182,7 +182,7 @@ def _negatives_in_blocks(low: int, high: int, most: int):
                 vectors, anchors = _vectors(pair.parts, len(pair.ids)), _vectors(pair.anchor_parts, len(pair.anchor_ids))
                 at, rank, positive = _windows(pair, low, high)
                 for start in range(0, len(pair.concerned), SLICE):
-                    concerned = pair.concerned[start : start + SLICE]
+                    concerned = pair.concerned[start : start + SLICE].astype(np.int64)
                     scores = _scores(anchors[concerned], vectors)
                     other = pair.anchor_labels[concerned, None] != pair.labels
                     for turn in np.unique(rank):

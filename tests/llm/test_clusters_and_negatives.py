@@ -105,7 +105,12 @@ def test_hard_negatives_equal_plain_search(spark, block_rows):
     df = table(spark, vectors + ODD, labels + [0] * len(ODD))
     parts = {i: [int(np.floor(256 * x)) for x in v] for i, v in enumerate(vectors) if labels[i] is not None}
     want = plain_negatives(parts, labels, [i for i in parts if i % 10 == 0])
-    got = mine_hard_negatives(df, df["vec_id"] % 10 == 0, block_rows=block_rows).collect()
+    # Without coalescing, blocks come from several partitions, as in a large table.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = mine_hard_negatives(df, df["vec_id"] % 10 == 0, block_rows=block_rows).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(got) == len(want) > 500 and {tuple(r) for r in got} == want
 
 
