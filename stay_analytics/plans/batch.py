@@ -8,6 +8,7 @@ Writes overwrite, so a rerun yields identical contents.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from stay_analytics.plans.markets import MarketInputs
 from stay_analytics.plans.reports import ModelInputs
 from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources import sinks
+from stay_analytics.sources.csv_landing import stage_landing_csv
 from stay_analytics.sources.gold import read_gold, write_gold
-from stay_analytics.sources.tables import Sources
+from stay_analytics.sources.tables import Sources, of_cities
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
@@ -71,14 +73,17 @@ def silver_prices(prices: DataFrame) -> DataFrame:
     return prices.distinct().withColumn("wave_date", utc_day(F.col("aquisition_date")))
 
 
-def write_silver(spark: SparkSession, src: Sources, out: str) -> dict[str, str]:
-    """Write the five silver tables; prices partitioned by city and capture day."""
+def write_silver(spark: SparkSession, src: Sources, out: str, cities: Sequence[str] | None = None) -> dict[str, str]:
+    """Write the five silver tables; prices partitioned by city and capture day.
+
+    With ``cities``, prices, details and adverts are those of these markets.
+    """
     paths = {name: f"{out}/silver/{name}" for name in ("prices", "location", "host", "details", "ads")}
-    sinks.write_table(silver_prices(src.prices()), paths["prices"], ["city", "wave_date"])
+    sinks.write_table(silver_prices(of_cities(src.prices(), cities)), paths["prices"], ["city", "wave_date"])
     sinks.write_table(clean.latest_location(src.locations()), paths["location"])
     sinks.write_table(clean.latest_host(src.raw("host_snapshots")), paths["host"])
-    sinks.write_table(src.details(), paths["details"])
-    sinks.write_table(src.ads(), paths["ads"])
+    sinks.write_table(of_cities(src.details(), cities), paths["details"])
+    sinks.write_table(of_cities(src.ads(), cities), paths["ads"])
     return paths
 
 
@@ -113,8 +118,9 @@ def investment_answers(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WA
 
 
 def batch_investment_run(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY,
-                         assumptions: Assumptions = DEFAULT_ASSUMPTIONS, out_dir: str | None = None) -> DataFrame:
-    """The whole batch job: raw tables to silver, gold and per-market answers.
+                         assumptions: Assumptions = DEFAULT_ASSUMPTIONS, out_dir: str | None = None,
+                         cities: Sequence[str] | None = None) -> DataFrame:
+    """The whole batch job: raw tables to silver, gold and per-market answers, of all markets or of ``cities``.
 
     Writes silver tables, overwrites the gold tables revenue_by_suburb,
     revenue_by_bedrooms_type and cost_by_suburb_bedrooms, and writes one
@@ -123,8 +129,8 @@ def batch_investment_run(spark: SparkSession, source_dir: str, wave_day=DEFAULT_
     """
     out = _out(spark, out_dir, "batch")
     src = Sources(spark, source_dir)
-    write_silver(spark, src, out)
-    m = ModelInputs(spark, source_dir, wave_day, assumptions)
+    write_silver(spark, src, out, cities)
+    m = ModelInputs(spark, source_dir, wave_day, assumptions, cities)
     for name, df in (
         ("revenue_by_suburb", m.by_suburb()),
         ("revenue_by_bedrooms_type", m.by_type()),
@@ -135,6 +141,22 @@ def batch_investment_run(spark: SparkSession, source_dir: str, wave_day=DEFAULT_
     return answers_from_files(spark, f"{out}/answers")
 
 
+RAW_TABLES = ["calendar_prices", "listing_details", "location_snapshots", "host_snapshots", "property_ads"]
+
+
+def csv_investment_run(spark: SparkSession, landing_dir: str, wave_day=DEFAULT_WAVE_DAY, cities: Sequence[str] | None = None,
+                       assumptions: Assumptions = DEFAULT_ASSUMPTIONS, out_dir: str | None = None) -> DataFrame:
+    """The whole batch job from raw CSV files, one folder per table under ``landing_dir``.
+
+    Every file is parsed and checked once, into a work folder. Only if all fit
+    their tables does ``batch_investment_run`` write to ``out_dir``; otherwise
+    a ``LandingError`` names each table and column at fault.
+    """
+    staged = run_folder(spark, "csv-landing")
+    stage_landing_csv(spark, landing_dir, RAW_TABLES, staged)
+    return batch_investment_run(spark, staged, wave_day, assumptions, out_dir, cities)
+
+
 def overwrite_market_weeks(spark: SparkSession, source_dir: str, slices: DataFrame | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Replace slices (city, week_start) of the weekly gold table.

@@ -1,13 +1,15 @@
 """Named jobs over a folder of landing tables: loaders, silver and wave metrics.
 
 Each job takes ``(spark, source_dir)`` plus keyword parameters and returns a
-lazy DataFrame; nothing is collected. ``source_dir`` holds one Parquet
+lazy DataFrame; nothing is collected. Jobs with a parameter ``cities`` can be
+run for some markets and then give those markets' rows of a run for all. ``source_dir`` holds one Parquet
 dataset per landing table (``calendar_prices.parquet`` and so on).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stay_analytics.config import DEFAULT_ASSUMPTIONS, DEFAULT_WAVE_DAY, Assumptions
 from stay_analytics.operators import clean, costs, investment, metrics, waves
 from stay_analytics.session import materialize
-from stay_analytics.sources.tables import Sources
+from stay_analytics.sources.tables import Sources, of_cities
 
 
 def _memo(method):
@@ -82,15 +84,24 @@ def _cached(method):
 
 
 class WaveInputs:
-    """The silver inputs and gold tables of one capture wave."""
+    """The silver inputs and gold tables of one capture wave, of all markets or of ``cities``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, wave_day: str | dt.date = DEFAULT_WAVE_DAY):
+    Price rows and adverts of other markets are not read. Details and
+    locations are, since a listing may have moved between markets.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, wave_day: str | dt.date = DEFAULT_WAVE_DAY, cities: Sequence[str] | None = None):
         self.src = Sources(spark, source_dir)
         self.wave_day = wave_day
+        self.cities = cities
 
     @_memo
     def wave(self) -> DataFrame:
-        return waves.reference_wave_prices(self.src.prices(), self.wave_day)
+        return waves.reference_wave_prices(of_cities(self.src.prices(), self.cities), self.wave_day)
+
+    @_memo
+    def ads(self) -> DataFrame:
+        return of_cities(self.src.ads(), self.cities)
 
     @_memo
     def location(self) -> DataFrame:
@@ -118,7 +129,7 @@ class WaveInputs:
 
     @_memo
     def demand(self) -> DataFrame:
-        return metrics.demand_by_suburb(self.details(), self.location(), self.host())
+        return metrics.demand_by_suburb(of_cities(self.details(), self.cities), self.location(), self.host())
 
     @_memo
     def global_adr(self) -> DataFrame:
@@ -134,18 +145,19 @@ class WaveInputs:
 
     @_memo
     def cost_cells(self) -> DataFrame:
-        return costs.cost_by_suburb_bedrooms(self.src.ads())
+        return costs.cost_by_suburb_bedrooms(self.ads())
 
     @_memo
     def condo_fees(self) -> DataFrame:
-        return costs.condo_fee_by_suburb(self.src.ads())
+        return costs.condo_fee_by_suburb(self.ads())
 
 
 class ModelInputs(WaveInputs):
     """Adds the investment model's tables, all derived from one input table."""
 
-    def __init__(self, spark, source_dir, wave_day=DEFAULT_WAVE_DAY, assumptions: Assumptions = DEFAULT_ASSUMPTIONS):
-        super().__init__(spark, source_dir, wave_day)
+    def __init__(self, spark, source_dir, wave_day=DEFAULT_WAVE_DAY, assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+                 cities: Sequence[str] | None = None):
+        super().__init__(spark, source_dir, wave_day, cities)
         self.a = assumptions
 
     @_materialized
@@ -183,12 +195,12 @@ class ModelInputs(WaveInputs):
 
 # Loaders -------------------------------------------------------------------
 
-def load_listing_details(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_listing_details(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
     """Typed listing details; listing_type lower-cased, not trimmed."""
     return Sources(spark, source_dir).details()
 
 
-def load_host_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_host_snapshots(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
     """Typed host snapshots with the superhost flag parsed."""
     return Sources(spark, source_dir).hosts()
 
@@ -281,31 +293,31 @@ def trim_price_outliers(spark: SparkSession, source_dir: str, grain: str = "mark
 
 def revenue_by_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Priced listings, mean and median price per market and suburb."""
-    return WaveInputs(spark, source_dir, wave_day).by_suburb()
+    return WaveInputs(spark, source_dir, wave_day, cities=cities).by_suburb()
 
 
-def revenue_by_bedrooms_type(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def revenue_by_bedrooms_type(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Priced listings, price, reviews and rating per type and bedrooms."""
-    return WaveInputs(spark, source_dir, wave_day).by_type()
+    return WaveInputs(spark, source_dir, wave_day, cities=cities).by_type()
 
 
-def revenue_by_suburb_bedrooms(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def revenue_by_suburb_bedrooms(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Priced listings and mean price per suburb and bedrooms."""
-    return WaveInputs(spark, source_dir, wave_day).by_suburb_bedrooms()
+    return WaveInputs(spark, source_dir, wave_day, cities=cities).by_suburb_bedrooms()
 
 
-def demand_by_suburb(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_by_suburb(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
     """All listings per suburb: count, reviews, superhost share, rating."""
-    return WaveInputs(spark, source_dir).demand()
+    return WaveInputs(spark, source_dir, cities=cities).demand()
 
 
-def adr_correlations_by_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def adr_correlations_by_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Pearson correlation of wave price with rating and reviews per suburb."""
-    w = WaveInputs(spark, source_dir, wave_day)
+    w = WaveInputs(spark, source_dir, wave_day, cities=cities)
     return metrics.adr_correlations_by_suburb(w.wave(), w.details(), w.location())
 
 
-def cost_by_suburb_bedrooms(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_by_suburb_bedrooms(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
     """Sale-advert cost cells per suburb and bedrooms (5+ adverts)."""
     return costs.cost_by_suburb_bedrooms(Sources(spark, source_dir).ads())
 
@@ -332,102 +344,102 @@ def unit_cost(spark: SparkSession, source_dir: str, assumptions: Assumptions = D
 
 def review_terciles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest-rank review terciles per market."""
-    return WaveInputs(spark, source_dir).terciles()
+    return WaveInputs(spark, source_dir, cities=cities).terciles()
 
 
-def adr_by_bedrooms(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def adr_by_bedrooms(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Unweighted mean of type-level ADRs per bedroom count."""
-    return WaveInputs(spark, source_dir, wave_day).by_bedrooms()
+    return WaveInputs(spark, source_dir, wave_day, cities=cities).by_bedrooms()
 
 
-def global_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def global_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Mean wave price per market before any join."""
-    return WaveInputs(spark, source_dir, wave_day).global_adr()
+    return WaveInputs(spark, source_dir, wave_day, cities=cities).global_adr()
 
 
-def best_revenue_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def best_revenue_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Reliable suburb with the highest ADR per market."""
-    return metrics.best_revenue_suburb(WaveInputs(spark, source_dir, wave_day).by_suburb())
+    return metrics.best_revenue_suburb(WaveInputs(spark, source_dir, wave_day, cities=cities).by_suburb())
 
 
-def ordered_revenue_report(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def ordered_revenue_report(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Revenue by suburb with report positions."""
-    return metrics.ordered_revenue_report(WaveInputs(spark, source_dir, wave_day).by_suburb())
+    return metrics.ordered_revenue_report(WaveInputs(spark, source_dir, wave_day, cities=cities).by_suburb())
 
 
-def rental_yield_proxy(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def rental_yield_proxy(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Short-stay ADR per suburb with long-let daily rent beside it."""
-    w = WaveInputs(spark, source_dir, wave_day)
-    return costs.rental_yield_proxy(w.by_suburb(), w.src.ads())
+    w = WaveInputs(spark, source_dir, wave_day, cities=cities)
+    return costs.rental_yield_proxy(w.by_suburb(), w.ads())
 
 
 # Investment model ----------------------------------------------------------
 
 def estimate_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
     """Estimated ADR per candidate suburb and bedrooms."""
-    return investment.estimate_adr(ModelInputs(spark, source_dir, wave_day).inputs())
+    return investment.estimate_adr(ModelInputs(spark, source_dir, wave_day, cities=cities).inputs())
 
 
-def estimate_cost_per_m2(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def estimate_cost_per_m2(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Estimated sale value per m2 per candidate suburb and bedrooms."""
-    return investment.estimate_cost_per_m2(ModelInputs(spark, source_dir, wave_day).inputs())
+    return investment.estimate_cost_per_m2(ModelInputs(spark, source_dir, wave_day, cities=cities).inputs())
 
 
-def estimate_condo_fee(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def estimate_condo_fee(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Estimated condo fee per candidate suburb."""
-    return investment.estimate_condo_fee(ModelInputs(spark, source_dir, wave_day).inputs())
+    return investment.estimate_condo_fee(ModelInputs(spark, source_dir, wave_day, cities=cities).inputs())
 
 
-def occupancy_band(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def occupancy_band(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Base occupancy band per candidate suburb."""
-    return investment.occupancy_band(ModelInputs(spark, source_dir, wave_day).inputs())
+    return investment.occupancy_band(ModelInputs(spark, source_dir, wave_day, cities=cities).inputs())
 
 
-def scenario_units(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def scenario_units(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Unit rows per candidate suburb, scenario and bedrooms."""
-    return ModelInputs(spark, source_dir, wave_day).units().select(*investment.UNIT_COLUMNS)
+    return ModelInputs(spark, source_dir, wave_day, cities=cities).units().select(*investment.UNIT_COLUMNS)
 
 
-def annual_cashflows(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def annual_cashflows(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Unrounded yearly cash flows per unit row."""
-    return investment.annual_cashflows(ModelInputs(spark, source_dir, wave_day).units())
+    return investment.annual_cashflows(ModelInputs(spark, source_dir, wave_day, cities=cities).units())
 
 
-def project_roi(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def project_roi(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Yearly projection per candidate suburb and scenario."""
-    return investment.project_roi(ModelInputs(spark, source_dir, wave_day).projection())
+    return investment.project_roi(ModelInputs(spark, source_dir, wave_day, cities=cities).projection())
 
 
-def mix_payback_years(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def mix_payback_years(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Years until cumulative NOI repays the build cost, per candidate suburb and mix."""
-    return investment.payback_years(ModelInputs(spark, source_dir, wave_day).projection())
+    return investment.payback_years(ModelInputs(spark, source_dir, wave_day, cities=cities).projection())
 
 
-def best_mix_per_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def best_mix_per_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Best bedroom mix per candidate suburb."""
-    return ModelInputs(spark, source_dir, wave_day).best_mix().select(
+    return ModelInputs(spark, source_dir, wave_day, cities=cities).best_mix().select(
         "city", "suburb", "chosen_mix", "roi_2027_pct")
 
 
-def best_build_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def best_build_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Best suburb to build in per market."""
-    return ModelInputs(spark, source_dir, wave_day).best_build().select(
+    return ModelInputs(spark, source_dir, wave_day, cities=cities).best_build().select(
         "city", "suburb", "chosen_mix", "roi_2027_pct", "equals_best_revenue_suburb")
 
 
-def roi_sensitivity(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def roi_sensitivity(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Projections under conservative, base and optimistic occupancy."""
-    m = ModelInputs(spark, source_dir, wave_day)
+    m = ModelInputs(spark, source_dir, wave_day, cities=cities)
     return investment.roi_sensitivity(m.units(), m.a)
 
 
-def roi_by_unit_type(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def roi_by_unit_type(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Single-unit projection per candidate suburb and bedrooms."""
-    m = ModelInputs(spark, source_dir, wave_day)
+    m = ModelInputs(spark, source_dir, wave_day, cities=cities)
     return investment.roi_by_unit_type(m.inputs(), m.a)
 
 
-def best_profile(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def best_profile(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Listing profiles ranked by estimated annual revenue."""
-    m = ModelInputs(spark, source_dir, wave_day)
+    m = ModelInputs(spark, source_dir, wave_day, cities=cities)
     return investment.best_profile(m.by_type(), m.a)

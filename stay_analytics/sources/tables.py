@@ -8,6 +8,8 @@ the columns a query uses are read and its filters reach the reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def load_property_ads(raw: DataFrame) -> DataFrame:
     return raw.withColumn("bedrooms", parse_whole_number(F.col("bedrooms")))
 
 
+def of_cities(df: DataFrame, cities: Sequence[str] | None) -> DataFrame:
+    """Rows of the chosen markets; all rows if none are chosen."""
+    return df if cities is None else df.where(F.col("city").isin(list(cities)))
+
+
 class Sources:
     """The landing tables of one data folder, read lazily by name."""
 

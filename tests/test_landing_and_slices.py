@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from stay_analytics.functions.numeric import pearson
 from stay_analytics.functions.text import fold_accents
 from stay_analytics.plans import batch
 from stay_analytics.sources.gold import read_gold
-from stay_analytics.sources.csv_landing import read_landing_csv
+from stay_analytics.sources.csv_landing import LandingError, read_landing_csv
+from stay_analytics.sources.schemas import RAW_SCHEMAS
+from stay_analytics.sources.tables import read_table
 
 
 def test_columns_follow_each_files_own_header(spark, tmp_path):
@@ -24,6 +27,60 @@ def test_columns_follow_each_files_own_header(spark, tmp_path):
     assert got == {1: ("True", 3, False), 2: ("False", 7, True)}
 
 
+def write_landing(spark, source: str, root: str) -> None:
+    """The raw tables as CSV, each in two files with the columns the other way round."""
+    for table in batch.RAW_TABLES:
+        df = read_table(spark, source, table)
+        text = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("NA")).alias(c) for c in df.columns])
+        for half, columns in enumerate((df.columns, df.columns[::-1])):
+            part = text.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == half).select(*columns).coalesce(1)
+            part.write.mode("append").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{root}/{table}")
+
+
+def test_csv_run_equals_parquet_run(spark, sf001, tmp_path):
+    write_landing(spark, sf001, f"{tmp_path}/landing")
+    rows = lambda df: {r.city: r.asDict(recursive=True) for r in df.collect()}
+    got = rows(batch.csv_investment_run(spark, f"{tmp_path}/landing", out_dir=f"{tmp_path}/csv"))
+    want = rows(batch.batch_investment_run(spark, sf001, out_dir=f"{tmp_path}/parquet"))
+    assert got == want and len(want) > 1
+    # The raw flag "NA" is null in CSV and no superhost in Parquet.
+    silver = lambda kind, table: spark.read.parquet(f"{tmp_path}/{kind}/silver/{table}").drop("is_superhost")
+    for table in ("prices", "location", "host", "details", "ads"):
+        assert silver("csv", table).exceptAll(silver("parquet", table)).isEmpty()
+    # One market alone gives its row of the whole run.
+    city = min(want)
+    assert rows(batch.batch_investment_run(spark, sf001, out_dir=f"{tmp_path}/one", cities=[city])) == {city: want[city]}
+
+
+HOSTS = "owner_id,is_superhost,host_snapshot_date,listings_count,ingested_at\n"
+
+
+@pytest.mark.parametrize(("table", "files", "told"), [
+    ("host_snapshots", {"a.csv": HOSTS + "1,True,2025-01-01,3,2025-01-02\n", "b.csv": HOSTS + "2,True,2025-01-01,many,2025-01-02\n"}, "'listings_count': 1 values are not int, such as 'many'"),
+    ("host_snapshots", {"a.csv": HOSTS + "1.5,True,soon,3,2025-01-02\n"}, "'owner_id'.*'host_snapshot_date'"),
+    ("host_snapshots", {"a.csv": HOSTS + "1,True\n"}, "1 rows have more or fewer fields"),
+    ("host_snapshots", {"a.csv": HOSTS.replace("ingested_at", "landed_at")}, r"lack or repeat the columns \['ingested_at'\]"),
+    ("host_snapshots", {}, "no landing f"),
+])
+def test_bad_landing_files_stop_the_run_before_it_writes(spark, tmp_path, table, files, told):
+    # Made-up files; all tables but one are sound and empty.
+    for name in batch.RAW_TABLES:
+        os.makedirs(f"{tmp_path}/landing/{name}")
+        if name != table:
+            (tmp_path / "landing" / name / "a.csv").write_text(",".join(RAW_SCHEMAS[name].fieldNames()) + "\n")
+    for name, text in files.items():
+        (tmp_path / "landing" / table / name).write_text(text)
+    with pytest.raises(LandingError, match=f"table '{table}'.*{told}"):
+        batch.csv_investment_run(spark, f"{tmp_path}/landing", out_dir=f"{tmp_path}/out")
+    assert not os.path.exists(f"{tmp_path}/out")
+
+
+def test_misfit_stops_a_direct_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HOSTS + "1,True,2025-01-01,few,2025-01-02\n")
+    with pytest.raises(Exception, match="column 'listings_count': not a int: few"):
+        read_landing_csv(spark, str(tmp_path), "host_snapshots").collect()
+
+
 def test_constant_side_has_no_correlation_across_partitions(spark):
     df = spark.range(0, 142, numPartitions=2).select(F.rand(5).alias("y"), F.lit(4.7).alias("x"))
     assert df.agg(pearson(F.col("y"), F.col("x"))).first()[0] is None
