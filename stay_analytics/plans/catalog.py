@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from stay_analytics.plans import batch, checks, markets, reports
+from stay_analytics.plans import batch, checks, markets, release, reports
 
-_MODULES = [reports, markets, checks, batch]
+_MODULES = [reports, markets, checks, batch, release]
 
 
 def _collect() -> dict:

@@ -44,9 +44,9 @@ def fanout_audit(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY
     )
 
 
-def gold_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations in the weekly gold table per market."""
-    m = MarketInputs(spark, source_dir)
+def gold_sanity(spark: SparkSession, source_dir: str, cities=None, gold_dir: str | None = None) -> DataFrame:
+    """Violations in the weekly gold table per market; of the table in ``gold_dir``, if given."""
+    m = MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir)
     return quality.gold_sanity(m.gold_table(), m.src.market_suburbs())
 
 
@@ -57,6 +57,6 @@ def reconcile_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DA
     return quality.reconcile_adr(w.by_suburb(), studies.system_price(m.prices(), m.location_canon(), as_of))
 
 
-def freshness(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Latest wave per market in the weekly gold and whether it is fresh."""
-    return quality.freshness(MarketInputs(spark, source_dir).gold_table(), as_of)
+def freshness(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, cities=None, gold_dir: str | None = None) -> DataFrame:
+    """Latest wave per market in the weekly gold (that in ``gold_dir``, if given) and whether it is fresh."""
+    return quality.freshness(MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir).gold_table(), as_of)

@@ -1,12 +1,15 @@
 """Named jobs for the multi-market weekly gold and the wave studies.
 
 Each job takes ``(spark, source_dir)`` plus keyword parameters and returns a
-lazy DataFrame.
+lazy DataFrame. Jobs on the weekly gold compute and write it on each call,
+unless ``gold_dir`` names a folder where it is stored. ``cities`` limits a job
+to some markets; these get the same rows as in a run for all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +20,27 @@ from stay_analytics.operators import clean, costs, market, studies
 from stay_analytics.plans.reports import WaveInputs, _memo
 from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources.gold import read_gold, write_gold
-from stay_analytics.sources.tables import Sources
+from stay_analytics.sources.tables import Sources, of_cities
 
 
 class MarketInputs:
-    """Silver inputs of the weekly gold: prices, listing cuts, occupancy."""
+    """Silver inputs of the weekly gold: prices, listing cuts, occupancy.
 
-    def __init__(self, spark: SparkSession, source_dir: str, updated_at: dt.datetime | None = None):
+    With ``cities``, only price rows of these markets are read. With
+    ``gold_dir``, the gold table is the one stored there.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, updated_at: dt.datetime | None = None,
+                 cities: Sequence[str] | None = None, gold_dir: str | None = None):
         self.spark = spark
         self.src = Sources(spark, source_dir)
         self.updated_at = updated_at
+        self.cities = cities
+        self.gold_dir = gold_dir
 
     @_memo
     def prices(self) -> DataFrame:
-        return self.src.prices()
+        return of_cities(self.src.prices(), self.cities)
 
     @_memo
     def location_canon(self) -> DataFrame:
@@ -54,7 +64,9 @@ class MarketInputs:
 
     @_memo
     def gold_table(self) -> DataFrame:
-        """The weekly gold, written by city and week and read back."""
+        """The weekly gold, written by city and week and read back, or read if it is stored already."""
+        if self.gold_dir is not None:
+            return of_cities(read_gold(self.spark, self.gold_dir), self.cities)
         path = run_folder(self.spark, "market-metrics")
         write_gold(self.gold(), path)
         return read_gold(self.spark, path)
@@ -66,27 +78,27 @@ def review_occupancy(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     return market.review_occupancy(m.src.reviews(), m.cuts(), as_of)
 
 
-def market_metrics(spark: SparkSession, source_dir: str, updated_at: dt.datetime | None = None) -> DataFrame:
+def market_metrics(spark: SparkSession, source_dir: str, updated_at: dt.datetime | None = None, cities=None) -> DataFrame:
     """Weekly gold: listings, ADR quartiles, occupancy, RevPAR, low-sample flag.
 
     Writes the table by city and week into a new folder and returns it read back.
     """
-    return MarketInputs(spark, source_dir, updated_at).gold_table()
+    return MarketInputs(spark, source_dir, updated_at, cities).gold_table()
 
 
-def rank_cuts(spark: SparkSession, source_dir: str, measure: str = "adr_median") -> DataFrame:
+def rank_cuts(spark: SparkSession, source_dir: str, measure: str = "adr_median", cities=None, gold_dir: str | None = None) -> DataFrame:
     """Weekly cuts ranked by a measure within market and week."""
-    return market.rank_cuts(MarketInputs(spark, source_dir).gold_table(), measure)
+    return market.rank_cuts(MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir).gold_table(), measure)
 
 
-def adr_growth_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+def adr_growth_yoy(spark: SparkSession, source_dir: str, cities=None, gold_dir: str | None = None) -> DataFrame:
     """Year-on-year change of weekly median ADR per cut."""
-    return market.adr_growth_yoy(MarketInputs(spark, source_dir).gold_table())
+    return market.adr_growth_yoy(MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir).gold_table())
 
 
-def suburb_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def suburb_detail(spark: SparkSession, source_dir: str, cities=None, gold_dir: str | None = None) -> DataFrame:
     """Latest weekly metrics per cut with its 12-week median ADR series."""
-    return market.suburb_detail(MarketInputs(spark, source_dir).gold_table())
+    return market.suburb_detail(MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir).gold_table())
 
 
 def market_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, days: int = 28) -> DataFrame:

@@ -7,11 +7,28 @@ are replaced, every other slice stays as it was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there are files to read under ``path``."""
+    try:
+        return bool(spark.read.format("binaryFile").load(path).schema)
+    except AnalysisException:
+        return False
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Rows of all ``parts``, columns bound by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Bring the rows of a folder together, so that it gets few files; large folders are split."""
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
