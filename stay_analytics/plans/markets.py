@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stay_analytics.config import DEFAULT_AS_OF, DEFAULT_WAVE_DAY
 from stay_analytics.functions.dates import as_date
-from stay_analytics.operators import clean, costs, market, studies
+from stay_analytics.functions.ordering import latest_per_key
+from stay_analytics.operators import clean, comparables, costs, drivers, market, studies, supply
 from stay_analytics.plans.reports import WaveInputs, _memo
 from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources.gold import read_gold, write_gold
@@ -204,3 +205,52 @@ def seasonality_index(spark: SparkSession, source_dir: str, trailing_months: int
     """Monthly median rate per market and suburb relative to the market's trailing year."""
     m = MarketInputs(spark, source_dir)
     return market.seasonality_index(m.prices(), m.location_canon(), trailing_months)
+
+
+# Listings side by side ---------------------------------------------------------
+
+def managed_listing_comparables(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ten nearest comparable listings of each managed listing, with prices."""
+    src = Sources(spark, source_dir)
+    return comparables.managed_listing_comparables(
+        src.managed(), src.prices(), clean.latest_details(src.details()), clean.latest_location(src.locations()), as_of
+    )
+
+
+def suburb_alias_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A canonical suburb proposed for every unknown suburb name."""
+    src = Sources(spark, source_dir)
+    return supply.suburb_alias_suggestions(src.locations(), src.ads(), src.aliases(), src.market_suburbs())
+
+
+def listing_supply_flow(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
+    """Listings per market, suburb and month that are new, continue, return or leave."""
+    m = MarketInputs(spark, source_dir, cities=cities)
+    return supply.listing_supply_flow(m.prices(), m.location_canon())
+
+
+def adr_drivers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of the nightly price that each listing attribute explains, per market."""
+    m = MarketInputs(spark, source_dir)
+    hosts = clean.latest_host(m.src.raw("host_snapshots")).select("owner_id", "is_superhost")
+    listings = (
+        clean.latest_details(m.src.details())
+        .join(comparables.listing_prices(m.prices(), as_of), "airbnb_listing_id")
+        .join(m.location_canon().select("airbnb_listing_id", "suburb_norm"), "airbnb_listing_id", "left")
+        .join(hosts, "owner_id", "left")
+    )
+    return drivers.adr_drivers(listings)
+
+
+def amenity_premium(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Price of listings with an amenity relative to like listings without it, per market."""
+    m = MarketInputs(spark, source_dir)
+    details = latest_per_key(
+        m.src.details().select("airbnb_listing_id", "city", "number_of_bedrooms", "amenities", "scraped_at", "number_of_reviews", "title"),
+        ["airbnb_listing_id"], clean.DETAILS_ORDER,
+    )
+    listings = (
+        details.join(m.location_canon().select("airbnb_listing_id", "suburb_norm"), "airbnb_listing_id")
+        .join(comparables.listing_prices(m.prices(), as_of), "airbnb_listing_id")
+    )
+    return drivers.amenity_premium(listings)
