@@ -519,3 +519,23 @@ def seasonality_index(prices: DataFrame, location_canon: DataFrame, trailing_mon
         (F.col("trailing_months") == trailing_months).alias("full_year"),
         F.round(ratio, 4).alias("seasonality_index"),
     )
+
+
+def market_entry_scorecard(supply: DataFrame, summary: DataFrame, sale_cost: DataFrame, waves: DataFrame, builds: DataFrame) -> DataFrame:
+    """One row per market in ``supply`` with what speaks for entering it, ranked by building return.
+
+    The other tables have at most one row per market; what a market lacks is
+    null. Only eligible markets with a return are ranked.
+    """
+    rows = (
+        supply.join(summary.select("city", "adr_median", "occupancy_est", "revpar_est"), "city", "left")
+        .join(sale_cost, "city", "left").join(waves, "city", "left")
+        .join(builds.select("city", F.col("suburb").alias("build_suburb"), "chosen_mix", "roi_2027_pct"), "city", "left")
+    )
+    ranked = F.col("eligible") & F.col("roi_2027_pct").isNotNull()
+    # One row per market, so one task can order them.
+    order = Window.partitionBy(ranked).orderBy(F.desc("roi_2027_pct"))
+    return rows.select(
+        "city", "active_listings", "eligible", "adr_median", "occupancy_est", "revpar_est", "median_cost_per_m2_brl", "wave_date",
+        "build_suburb", "chosen_mix", "roi_2027_pct", F.when(ranked, F.rank().over(order)).cast("int").alias("entry_rank"),
+    )

@@ -14,6 +14,8 @@ handling rather than landing in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,3 +188,41 @@ def ordered_revenue_report(by_suburb: DataFrame) -> DataFrame:
     return by_suburb.withColumn("position", F.row_number().over(w).cast("int")).select(
         "city", "position", "suburb", "n_listings_priced", "adr_brl", "median_adr_brl", "reliable"
     )
+
+
+@dataclass(frozen=True)
+class Report:
+    """How a report is ordered within its market, and its columns of count and value."""
+
+    order: tuple[str, ...]
+    n: str | None
+    value: str
+
+
+# A leading "-" stands for descending order; nulls come last either way.
+REPORTS = {
+    "revenue_by_suburb": Report(("-adr_brl", "-n_listings_priced", "suburb"), "n_listings_priced", "adr_brl"),
+    "revenue_by_bedrooms_type": Report(("-adr_brl", "listing_type", "number_of_bedrooms"), "n_listings_priced", "adr_brl"),
+    "revenue_by_suburb_bedrooms": Report(("suburb", "number_of_bedrooms"), "n_listings_priced", "adr_brl"),
+    "demand_by_suburb": Report(("-n_listings_total", "suburb"), "n_listings_total", "avg_reviews"),
+    "adr_correlations_by_suburb": Report(("-n", "suburb"), "n", "corr_price_star_rating"),
+    "cost_by_suburb_bedrooms": Report(("suburb", "bedrooms"), "n_listings", "avg_price_per_m2_brl"),
+    "condo_fee_by_suburb": Report(("suburb",), None, "avg_condo_fee_brl"),
+}
+
+
+def with_position(table: DataFrame, report: Report) -> DataFrame:
+    """Number the rows of each market 1, 2, ... in the report's order."""
+    keys = [F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in report.order]
+    return table.withColumn("position", F.row_number().over(Window.partitionBy("city").orderBy(*keys)).cast("int"))
+
+
+def report_lines(name: str, table: DataFrame) -> DataFrame:
+    """A positioned report in the columns that all reports share."""
+    has = lambda *names: next((F.col(c) for c in names if c in table.columns), F.lit(None))
+    report = REPORTS[name]
+    return table.select(
+        F.lit(name).alias("report"), "city", "position", has("suburb").cast("string").alias("suburb"), has("listing_type").cast("string").alias("listing_type"),
+        has("number_of_bedrooms", "bedrooms").cast("long").alias("bedrooms"), (F.col(report.n) if report.n else F.lit(None)).cast("long").alias("n"),
+        F.col(report.value).cast("double").alias("value"),
+    )

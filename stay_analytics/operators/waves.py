@@ -33,6 +33,11 @@ def reference_wave_prices(prices: DataFrame, day: str | dt.date = DEFAULT_WAVE_D
     )
 
 
+def wave_prices_per_market(prices: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows captured on each market's own UTC day, given as rows of ``city`` and ``wave_date``."""
+    return with_capture_day(prices).join(days.select("city", "wave_date"), ["city", "wave_date"])
+
+
 def trailing_period_prices(prices: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF,
                            days: int = 28) -> DataFrame:
     """Rows whose UTC capture day d satisfies as_of - days < d <= as_of."""

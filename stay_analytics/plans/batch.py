@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from stay_analytics.config import DEFAULT_AS_OF, DEFAULT_ASSUMPTIONS, DEFAULT_WAVE_DAY, Assumptions
 from stay_analytics.functions.dates import utc_day
-from stay_analytics.operators import clean, market
+from stay_analytics.operators import clean, market, metrics
 from stay_analytics.plans import markets
 from stay_analytics.plans.markets import MarketInputs
-from stay_analytics.plans.reports import ModelInputs
+from stay_analytics.plans.reports import ModelInputs, WaveInputs
 from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources import sinks
 from stay_analytics.sources.csv_landing import stage_landing_csv
@@ -192,3 +192,25 @@ def with_lineage(spark: SparkSession, source_dir: str, run_time: dt.datetime | N
         *market.GOLD_KEY, "adr_median", "source_wave_date", "source_files",
         F.lit("reviews_30d").alias("occupancy_method"), "updated_at",
     )
+
+
+def write_report_book(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, out_dir: str | None = None,
+                      cities: Sequence[str] | None = None) -> DataFrame:
+    """Write all market reports in their reporting order; returns their lines read back.
+
+    ``<out_dir>/<report>/market=<city>`` holds CSV files with all columns and
+    the position; read by name, they keep the order. A rerun overwrites them.
+    """
+    out = _out(spark, out_dir, "reports")
+    w = WaveInputs(spark, source_dir, wave_day, cities)
+    tables = {
+        "revenue_by_suburb": w.by_suburb(), "revenue_by_bedrooms_type": w.by_type(), "revenue_by_suburb_bedrooms": w.by_suburb_bedrooms(),
+        "demand_by_suburb": w.demand(), "adr_correlations_by_suburb": metrics.adr_correlations_by_suburb(w.wave(), w.details(), w.location()),
+        "cost_by_suburb_bedrooms": w.cost_cells(), "condo_fee_by_suburb": w.condo_fees(),
+    }
+    lines = []
+    for name, table in tables.items():
+        report = metrics.with_position(table, metrics.REPORTS[name])
+        sinks.write_in_order(report, f"{out}/{name}", "position")
+        lines.append(metrics.report_lines(name, sinks.read_files_per_market(spark, f"{out}/{name}", "csv", report.schema)))
+    return sinks.union_all(lines)

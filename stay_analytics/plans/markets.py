@@ -18,7 +18,7 @@ from stay_analytics.config import DEFAULT_AS_OF, DEFAULT_WAVE_DAY
 from stay_analytics.functions.dates import as_date
 from stay_analytics.functions.ordering import latest_per_key
 from stay_analytics.operators import clean, comparables, costs, drivers, market, studies, supply
-from stay_analytics.plans.reports import WaveInputs, _memo
+from stay_analytics.plans.reports import ModelInputs, WaveInputs, _memo
 from stay_analytics.session import materialize, run_folder
 from stay_analytics.sources.gold import read_gold, write_gold
 from stay_analytics.sources.tables import Sources, of_cities
@@ -254,3 +254,18 @@ def amenity_premium(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
         .join(comparables.listing_prices(m.prices(), as_of), "airbnb_listing_id")
     )
     return drivers.amenity_premium(listings)
+
+
+def market_entry_scorecard(spark: SparkSession, source_dir: str, cities=None, as_of=DEFAULT_AS_OF, gold_dir: str | None = None) -> DataFrame:
+    """Supply, price, occupancy, sale cost and best building return of each market, ranked for entry.
+
+    The building model runs on each market's own latest wave up to ``as_of``.
+    """
+    m = MarketInputs(spark, source_dir, cities=cities, gold_dir=gold_dir)
+    occupancy = market.listing_review_occupancy(m.src.reviews(), _single_date(as_of)).drop("as_of")
+    summary = market.market_summary(m.prices(), m.cuts(), occupancy, as_of).where("level = 'city'")
+    known = m.gold_table() if gold_dir else m.gold()
+    waves = materialize(known.where(F.col("source_wave_date") <= F.lit(as_date(as_of))).groupBy("city").agg(F.max("source_wave_date").alias("wave_date")))
+    sale_cost = costs.valid_sale_ads(of_cities(m.src.ads(), cities)).groupBy("city").agg(F.median("price_per_m2").alias("median_cost_per_m2_brl"))
+    builds = ModelInputs(spark, source_dir, waves, cities=cities).best_build()
+    return market.market_entry_scorecard(market.eligible_markets(m.prices(), as_of), summary, sale_cost, waves, builds)

@@ -86,18 +86,24 @@ def _cached(method):
 class WaveInputs:
     """The silver inputs and gold tables of one capture wave, of all markets or of ``cities``.
 
+    ``wave_day`` is a day, or a table of ``city`` and ``wave_date`` if every
+    market has a wave of its own.
+
     Price rows and adverts of other markets are not read. Details and
     locations are, since a listing may have moved between markets.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, wave_day: str | dt.date = DEFAULT_WAVE_DAY, cities: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, wave_day: str | dt.date | DataFrame = DEFAULT_WAVE_DAY, cities: Sequence[str] | None = None):
         self.src = Sources(spark, source_dir)
         self.wave_day = wave_day
         self.cities = cities
 
     @_memo
     def wave(self) -> DataFrame:
-        return waves.reference_wave_prices(of_cities(self.src.prices(), self.cities), self.wave_day)
+        prices = of_cities(self.src.prices(), self.cities)
+        if isinstance(self.wave_day, DataFrame):
+            return waves.wave_prices_per_market(prices, self.wave_day)
+        return waves.reference_wave_prices(prices, self.wave_day)
 
     @_memo
     def ads(self) -> DataFrame:

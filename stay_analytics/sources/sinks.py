@@ -82,11 +82,25 @@ def write_files_per_market(df: DataFrame, path: str, fmt: str, market_col: str =
         raise ValueError("fmt must be 'csv' or 'json'")
 
 
+def write_in_order(df: DataFrame, path: str, order_col: str, market_col: str = "city") -> None:
+    """CSV files per market that hold the rows in the order of ``order_col`` when read by name.
+
+    Rows are dealt to files by ranges and sorted inside each, so no task
+    needs a whole market.
+    """
+    rows = df.withColumn("market", F.col(market_col))
+    (
+        rows.repartitionByRange("market", order_col).sortWithinPartitions("market", order_col)
+        .write.mode("overwrite").partitionBy("market").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    )
+
+
 def read_files_per_market(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a per-market export back with a declared schema."""
     full = T.StructType(list(schema.fields) + [T.StructField("market", T.StringType())])
     if fmt == "csv":
-        df = spark.read.schema(full).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        df = spark.read.schema(full).options(header=True, escape='"', multiLine=True, **keep).csv(path)
     else:
         df = spark.read.schema(full).json(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
