@@ -4,8 +4,10 @@
 2. ``BANDS x ROWS`` minima per class form band keys. Classes that share a band
    key are candidates.
 3. Only the low ``BITS`` bits of the first minima are kept, packed. Equal bits
-   estimate the similarity after correction for chance hits, and pairs whose
-   estimate comes near the threshold are compared on full sets.
+   estimate the similarity after correction for chance hits. Beside them lies a
+   parity map of the set, in which every member that only one of two sets has
+   flips a bit: more flipped bits than the threshold allows rule a pair out for
+   certain. Pairs that pass both are compared on full sets.
 4. First each class is compared with the first class of its buckets. In buckets
    that this leaves in several components, the classes outside the largest one
    are compared with one class of it, drawn anew for each bucket, and those that
@@ -33,6 +35,8 @@ BANDS = 75
 BITS = 2
 # Minima whose low bits are kept.
 SIGNED = 512
+# Bits of a set's parity map. It tells sets of up to some thousand members apart and lets larger ones pass.
+PARITY_BITS = 4096
 # Standard errors by which an estimate may miss the threshold before a pair is ruled out.
 MARGIN = 4
 
@@ -63,6 +67,12 @@ def packed(least: np.ndarray) -> np.ndarray:
     return np.concatenate([np.packbits((least[:SIGNED] >> np.uint32(b)) & np.uint32(1)).view(np.int64) for b in range(BITS)])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each bit, as longs, and the set's size."""
+    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.append(np.packbits(counts & 1).view(np.int64), len(shingles))
+
+
 def estimate(left: Column, right: Column) -> Column:
     """Estimated similarity of two packed signatures."""
     words = SIGNED // 64
@@ -96,12 +106,17 @@ def _class_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "f1": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in marks],
             "f2": [int(spread(s * np.uint64(3)).sum(dtype=np.uint64).view(np.int64)) for s in marks],
             "keys": [band_keys(m) if m is not None else None for m in least],
-            "bits": [packed(m) if m is not None else None for m in least],
+            "bits": [np.append(packed(m), parity(x)) if m is not None else None for m, x in zip(least, sets, strict=True)],
         })
 
 
 def _similar(left: Column, right: Column, threshold_pct: int) -> Column:
-    return estimate(left, right) >= least_estimate(threshold_pct / 100)
+    start = BITS * SIGNED // 64
+    size = start + PARITY_BITS // 64
+    flipped = sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(start, size)), F.lit(0))
+    # At a similarity of t, two sets differ in (1 - t) / (1 + t) of their members taken together.
+    allowed = flipped * (100 + threshold_pct) <= (left[size] + right[size]) * (100 - threshold_pct)
+    return (estimate(left, right) >= least_estimate(threshold_pct / 100)) & allowed
 
 
 def _set_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
