@@ -22,15 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .char_model import char_codes, grams, probabilities
 from .storage import stored
 from .toxic_words import toxicities
 
-# Characters of text in one block, on average.
-BLOCK_CHARS = 24_000_000
+# Characters of text that a block holds at most, but for one long text.
+BLOCK_CHARS = 20_000_000
+# Stretches of ids whose texts are measured to cut blocks.
+STRETCHES = 4096
 # Characters whose n-grams a task counts at once.
 COUNTED_CHARS = 2_000_000
 # Trusted ids up to which they go to every executor; more are joined by a shuffle.
@@ -96,17 +99,50 @@ def longest_repeat(text: str) -> int:
     return longest
 
 
-def _score_block(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-    model = model.sort_values("gram")
-    known, surprise = model["gram"].to_numpy(), -np.log(model["p"].to_numpy())
+def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
+    found, p = model["gram"].to_numpy(), model["p"].to_numpy()
+    order = np.argsort(found)
+    known, surprise = found[order], -np.log(p[order])
     rows = []
-    for row, lang, text, text_hash in zip(docs["row"], docs["lang"], docs["text"], docs["text_hash"], strict=True):
+    # Texts are taken out of the block one at a time.
+    for value in docs["text"]:
+        text = value.as_py()
         if len(known) and text:
             each = surprise[np.searchsorted(known, grams(char_codes(text)))]
-            rows.append((row, lang, text_hash, len(text), longest_repeat(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
+            rows.append((len(text), longest_repeat(text), float(np.exp(each.mean())), float(np.exp(word_scores(text, each)))))
         else:
-            rows.append((row, lang, text_hash, len(text), longest_repeat(text), None, None))
-    return pd.DataFrame(rows, columns=["row", "lang", "text_hash", "n_chars", "repeats", "perplexity", "word_perplexity"]).astype({"perplexity": "float64", "word_perplexity": "float64"})
+            rows.append((len(text), longest_repeat(text), None, None))
+    figures = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.float64(), pa.float64()])]
+    return pa.table([docs["row"], docs["lang"], docs["text_hash"], *figures], ["row", "lang", "text_hash", "n_chars", "repeats", "perplexity", "word_perplexity"])
+
+
+def _blocks(base: DataFrame, by_value: bool) -> Column:
+    """Number of the block of each ``row``: neighbouring ids together, but no more text than a block may hold.
+
+    Text is measured per stretch of ids. Short stretches are joined, and one
+    with too much text is parted by hash, so gaps between ids, or long texts
+    that lie together, make no block larger or smaller than others.
+    """
+    if by_value:
+        low, high = base.agg(F.min("row"), F.max("row")).first()
+        stretch = F.floor((F.col("row") - F.lit(low or 0)) / F.lit(((high or 0) - (low or 0)) // STRETCHES + 1)).cast("int")
+    else:
+        stretch = F.pmod(F.xxhash64("row"), F.lit(STRETCHES)).cast("int")
+    stretch = F.coalesce(stretch, F.lit(0))
+    # At most one row per stretch.
+    chars = {r["at"]: r["chars"] for r in base.groupBy(stretch.alias("at")).agg(F.sum(F.char_length("text")).alias("chars")).collect()}
+    first, parts, block, held = [], [], 0, 0
+    for at in range(STRETCHES):
+        size = chars.get(at, 0)
+        if held and held + size > BLOCK_CHARS:
+            block, held = block + 1, 0
+        first.append(block)
+        parts.append(-(-size // BLOCK_CHARS) or 1)
+        held += size
+        if parts[-1] > 1:
+            block, held = block + parts[-1], 0
+    table = lambda values: F.from_json(F.lit(str(values)), "array<bigint>")
+    return F.get(table(first), stretch) + F.pmod(F.xxhash64("row"), F.get(table(parts), stretch))
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -129,14 +165,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     text. A null language is one of its own.
     """
     base = _texts(docs, id_col, text_col, lang_col)
-    # Neighbouring ids share a block: tables often lie in their order, and a batch then touches few blocks.
-    rows, chars = base.agg(F.count("*"), F.sum(F.char_length("text"))).first()
-    blocks = 1 + (chars or 0) // BLOCK_CHARS
-    if dict(docs.dtypes)[id_col] in ("int", "bigint"):
-        block = F.floor(F.col("row") / (1 + rows // blocks))
-    else:
-        block = F.pmod(F.xxhash64("row"), F.lit(blocks))
-    dealt = base.withColumn("block", F.coalesce(block.cast("long"), F.lit(0)))
+    # Tables often lie in the order of their ids, and a batch then touches few blocks.
+    dealt = base.withColumn("block", _blocks(base, dict(docs.dtypes)[id_col] in ("int", "bigint")))
     ids = _sent(trusted.select(F.col(id_col).alias("row")).distinct(), "trusted-ids")
     schema = "lang string, block long, gram long, n long"
     counts = stored(
@@ -150,10 +180,11 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     )
     model = probabilities(counts, stored(held.select("lang", "gram").distinct(), "held-ngrams"))
     slices = held.join(model, ["lang", "gram"]).select("lang", "block", "gram", "p")
+    texts = dealt.select("lang", "block", "row", "text", "text_hash")
     kind = docs.schema[id_col].dataType.simpleString()
     return (
-        dealt.groupBy("lang", "block").cogroup(slices.groupBy("lang", "block"))
-        .applyInPandas(_score_block, f"row {kind}, lang string, text_hash long, n_chars long, repeats long, perplexity double, word_perplexity double")
+        texts.groupBy("lang", "block").cogroup(slices.groupBy("lang", "block"))
+        .applyInArrow(_score_block, f"row {kind}, lang string, text_hash long, n_chars long, repeats long, perplexity double, word_perplexity double")
         .withColumnRenamed("row", id_col)
     )
 
