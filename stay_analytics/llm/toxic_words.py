@@ -1,7 +1,9 @@
 """Words that mark toxic documents, learned from labelled ones.
 
 A word marks toxic text if more toxic documents hold it than chance explains,
-by a likelihood-ratio test per language. It weighs the logarithm of how much
+by a likelihood-ratio test per language, and several times as many as of the
+clean ones: given enough labels, chance explains hardly any difference between
+common words, however small. It weighs the logarithm of how much
 oftener toxic documents hold it than clean ones.
 """
 
@@ -14,6 +16,8 @@ from .storage import stored
 
 # Likelihood-ratio statistic from which a word counts; chance alone exceeds it for one word in 2,000.
 LEAST_EVIDENCE = 12.0
+# How many times as often toxic documents must hold a word as clean ones.
+LEAST_TIMES = 4.0
 
 
 def _words(text: str) -> Column:
@@ -36,7 +40,7 @@ def toxic_words(labelled: DataFrame) -> DataFrame:
     weight = F.log((toxic + 0.5) / (all_toxic + 1)) - F.log((clean + 0.5) / (all_clean + 1))
     return (
         held.filter("toxic > 0").join(totals, "lang")
-        .filter((toxic > all_toxic * share) & (evidence >= LEAST_EVIDENCE)).select("lang", "word", weight.alias("weight"))
+        .filter((evidence >= LEAST_EVIDENCE) & (weight >= F.log(F.lit(LEAST_TIMES)))).select("lang", "word", weight.alias("weight"))
     )
 
 
