@@ -201,12 +201,12 @@ class ModelInputs(WaveInputs):
 
 # Loaders -------------------------------------------------------------------
 
-def load_listing_details(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
+def load_listing_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed listing details; listing_type lower-cased, not trimmed."""
     return Sources(spark, source_dir).details()
 
 
-def load_host_snapshots(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
+def load_host_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed host snapshots with the superhost flag parsed."""
     return Sources(spark, source_dir).hosts()
 
@@ -297,7 +297,7 @@ def trim_price_outliers(spark: SparkSession, source_dir: str, grain: str = "mark
 
 # Wave metrics --------------------------------------------------------------
 
-def revenue_by_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def revenue_by_suburb(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Priced listings, mean and median price per market and suburb."""
     return WaveInputs(spark, source_dir, wave_day, cities=cities).by_suburb()
 
@@ -323,7 +323,7 @@ def adr_correlations_by_suburb(spark: SparkSession, source_dir: str, wave_day=DE
     return metrics.adr_correlations_by_suburb(w.wave(), w.details(), w.location())
 
 
-def cost_by_suburb_bedrooms(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
+def cost_by_suburb_bedrooms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale-advert cost cells per suburb and bedrooms (5+ adverts)."""
     return costs.cost_by_suburb_bedrooms(Sources(spark, source_dir).ads())
 
@@ -348,7 +348,7 @@ def unit_cost(spark: SparkSession, source_dir: str, assumptions: Assumptions = D
     return costs.unit_cost(costs.cost_by_suburb_bedrooms(Sources(spark, source_dir).ads()), assumptions)
 
 
-def review_terciles(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_terciles(spark: SparkSession, source_dir: str, cities=None) -> DataFrame:
     """Nearest-rank review terciles per market."""
     return WaveInputs(spark, source_dir, cities=cities).terciles()
 
@@ -381,7 +381,7 @@ def rental_yield_proxy(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WA
 
 # Investment model ----------------------------------------------------------
 
-def estimate_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY) -> DataFrame:
+def estimate_adr(spark: SparkSession, source_dir: str, wave_day=DEFAULT_WAVE_DAY, cities=None) -> DataFrame:
     """Estimated ADR per candidate suburb and bedrooms."""
     return investment.estimate_adr(ModelInputs(spark, source_dir, wave_day, cities=cities).inputs())
 
