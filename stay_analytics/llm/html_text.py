@@ -2,8 +2,9 @@
 
 Every element's density is its characters per tag, lowered by the share of
 them that lies in links. The element whose children's densities sum to most
-holds the article; other elements join it if they are as dense as the sparsest
-element between the article and the body.
+holds the article. Boxes beside it join if they are as dense as the sparsest
+element between the article and the body, and so do headings and paragraphs
+beside it; lists of mere links inside it leave.
 """
 
 from __future__ import annotations
@@ -21,10 +22,19 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^
 # Elements nest as deep as browsers let them; what lies deeper becomes a sibling.
 DEEPEST = 512
 # Elements whose content is no text of the page.
-RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br"
+    " math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd mstyle mpadded mfenced".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Elements that can hold a whole article, or a whole box beside it.
+BOXES = frozenset("body div article main section center td".split())
+LISTS = frozenset("ul ol dl menu table".split())
+# Elements that end an open paragraph.
+ENDS_PARAGRAPH = HEADINGS | LISTS | frozenset(
+    "address article aside blockquote center details dialog dir div fieldset figcaption figure footer form header hr main nav p pre search section".split()
 )
 # Elements that a new element of the same kind closes, up to the given border.
 CLOSES = {
@@ -38,22 +48,27 @@ CLOSES = {
 }
 BOILERPLATE = frozenset("nav footer aside form button select dialog menu head".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|signup|popup|modal|overlay"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|related|recommended|share|sharing|social|comments?|replies|disqus"
-    r"|footer|masthead|toolbar|pagination|pager|skip|hidden)(?:$|[\s_-])",
-    re.I,
+COMMENTS = r"comments?|replies|disqus"
+NAMES = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|signup|popup|modal|overlay"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|related|recommended|share|sharing|social"
+    rf"|footer|masthead|toolbar|pagination|pager|skip|hidden|{COMMENTS}"
 )
+NAMED = re.compile(rf"(?:^|[\s_-])(?:{NAMES})(?:$|[\s_-])", re.I)
+# An id may also be the anchor of a chapter, made from its heading, so all its words must tell of page furniture.
+PLACES = r"site|page|main|top|bottom|left|right|post|wrap|wrapper|container|box|bar|list|section|area|block|\d+"
+IDENTIFIED = re.compile(rf"(?:(?:{PLACES})[_-])*(?:{NAMES})(?:[_-](?:{NAMES}|{PLACES}))*", re.I)
+CHAPTER_IDENTIFIED = re.compile(rf"(?:{COMMENTS})(?:[_-](?:{PLACES}))*", re.I)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "skipped", "chosen", "depth")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "links", "density", "total", "skipped", "chosen", "depth")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.parts: list[Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.links = 0
         self.density = self.total = 0.0
         self.chosen = False
         self.depth = parent.depth + 1 if parent else 0
@@ -70,17 +85,17 @@ def is_boilerplate(tag: str, attributes: str, within: Element) -> bool:
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
     if "hidden" in found or found.get("role", "").lower() in ROLES:
         return True
-    return bool(NAMED.search(found.get("class", "")) or NAMED.search(found.get("id", "")))
+    if tag in HEADINGS:
+        return False
+    by_id = CHAPTER_IDENTIFIED if tag == "section" else IDENTIFIED
+    return bool(NAMED.search(found.get("class", "")) or by_id.fullmatch(found.get("id", "")))
 
 
-def _inside(element: Element | None, *tags: str) -> Element | None:
-    """The outermost of an element and those around it that has one of the tags."""
-    found = None
-    while element:
-        if element.tag in tags:
-            found = element
+def _inside(element: Element | None, *tags: str) -> bool:
+    """Whether an element or one around it has one of the tags."""
+    while element and element.tag not in tags:
         element = element.parent
-    return found
+    return element is not None
 
 
 def parse(page: str) -> list[Element]:
@@ -108,7 +123,7 @@ def parse(page: str) -> list[Element]:
             continue
         if tag in ("html", "body"):
             continue
-        if tag in CLOSES or tag not in INLINE:
+        if tag in CLOSES or tag in ENDS_PARAGRAPH:
             closed, border = CLOSES.get(tag, ({"p"}, {"table"}))
             open_element = at
             while open_element and open_element.tag not in closed and open_element.tag not in border:
@@ -131,13 +146,14 @@ def _measure(elements: list[Element]) -> None:
             continue
         e.chars += sum(len(" ".join(p.split())) for p in e.parts if isinstance(p, str))
         if e.tag == "a":
-            e.link_chars, e.link_tags = e.chars, e.tags + 1
+            e.link_chars, e.link_tags, e.links = e.chars, e.tags + 1, 1
         if e.parent:
             up = e.parent
             up.chars += e.chars
             up.tags += e.tags + 1
             up.link_chars += e.link_chars
             up.link_tags += e.link_tags
+            up.links += e.links
     body = elements[0]
     share = body.link_chars / max(1, body.chars)
     for e in elements:
@@ -151,26 +167,43 @@ def _measure(elements: list[Element]) -> None:
             e.parent.total += e.density
 
 
+def _choose(elements: list[Element]) -> None:
+    """Mark the elements that hold the article."""
+    best = max((e for e in elements if not e.skipped), key=lambda e: e.total)
+    # A single paragraph or list is no article: what holds it is.
+    while best.tag not in BOXES and best.parent:
+        best = best.parent
+    best.chosen = True
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(e.density for e in path)
+    for inner, around in zip(path, path[1:], strict=False):
+        bare = sum(len(p.strip()) for p in around.parts if isinstance(p, str))
+        if bare > (0 if around.parent else best.chars):
+            # Text without an element of its own can't be told from what surrounds it.
+            around.chosen = True
+        for e in around.parts:
+            if isinstance(e, str) or e is inner or e.skipped or not e.chars:
+                continue
+            if e.tag in BOXES:
+                e.chosen = e.density >= threshold
+            elif e.tag in HEADINGS or around.parent:
+                e.chosen = 2 * e.link_chars < e.chars
+            else:
+                e.chosen = e.density >= threshold
+
+
+def _only_links(e: Element) -> bool:
+    """Whether a box or list is a choice of links to other pages."""
+    return e.links > 1 and (e.tag in BOXES or e.tag in LISTS) and 10 * e.link_chars > 9 * e.chars
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; empty for a page without text."""
     elements = parse(page or "")
     _measure(elements)
-    live = [e for e in elements if not e.skipped]
-    best = max(live, key=lambda e: e.total)
-    if not best.total:
-        best = live[0]
-    # The article's element also holds its heading and short paragraphs.
-    best = _inside(best, "article", "main") or best
-    path, e = [best.density], best
-    while e := e.parent:
-        path.append(e.density)
-    threshold = min(path)
-    best.chosen = True
-    if best.tag not in ("article", "main"):
-        for e in live:
-            around = e.parent
-            if around and not around.chosen and e.density >= threshold and e.tag not in INLINE and not _holds(e, best):
-                e.chosen = True
+    _choose(elements)
     blocks: list[list[str]] = [[]]
     # None ends a block.
     stack: list[tuple[Element | str | None, bool]] = [(elements[0], False)]
@@ -183,7 +216,7 @@ def main_text(page: str | None) -> str:
                 blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif not part.skipped:
+        elif not part.skipped and not _only_links(part):
             if part.tag not in INLINE:
                 blocks.append([])
                 stack.append((None, False))
@@ -192,14 +225,6 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(t for t in texts if t)
 
 
-def _holds(outer: Element, inner: Element | None) -> bool:
-    while inner:
-        if inner is outer:
-            return True
-        inner = inner.parent
-    return False
-
-
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """Add the main text of every page; a column named ``out_col`` is replaced.
 

@@ -21,11 +21,42 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "Café & bar\n\nFirst paragraph with a link and more words in it.\n\nSecond one, also long enough to count."
 
 
+SENTENCE = "This made-up sentence is long enough to look like a part of an article, with commas and all. "
+# No element of this made-up page says by its name what it is.
+PLAIN_PAGE = f"""<body><div class=c1><a href=1>Home</a> <a href=2>Towns</a> <a href=3>Contact us</a></div>
+<div class=c2><h1>Title</h1><div class=c3><p>{SENTENCE * 3}</p><p>Short.</p><p>{SENTENCE * 2}</p></div>
+<h2>Part two</h2><div class=c3><p>{SENTENCE * 4}</p><p>{SENTENCE * 2}</p></div>
+<div class=c4><h3><a href=4>Story a</a></h3><h3><a href=5>Story b</a></h3></div></div>
+<div class=c5><span>Weather</span> <span>21</span> <i>C</i> <b>Mon</b> <b>Tue</b> <a href=6>more</a></div></body>"""
+
+
+def test_density_finds_the_article():
+    want = ["Title", SENTENCE * 3, "Short.", SENTENCE * 2, "Part two", SENTENCE * 4, SENTENCE * 2]
+    assert main_text(PLAIN_PAGE) == "\n\n".join(t.strip() for t in want)
+
+
+def test_names_of_chapters_are_no_furniture():
+    page = f"""<main><h2 id="related-work">Related work</h2><p>{SENTENCE}</p><section id="cookies"><h2>Cookies</h2><p>{SENTENCE}</p></section>
+    <div id="page-footer"><p>{SENTENCE}</p></div><section id="comments"><p>{SENTENCE}</p></section></main>"""
+    assert main_text(page).split("\n\n") == ["Related work", SENTENCE.strip(), "Cookies", SENTENCE.strip()]
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_text(f"<div><p>{SENTENCE}Let {formula} be given.</p><p>{SENTENCE}</p></div>").startswith(f"{SENTENCE}Let x=2 be given.")
+
+
+def test_bare_text_beside_paragraphs():
+    assert main_text(f"<div>Bare text first.<div><p>{SENTENCE}</p><p>{SENTENCE}</p></div></div>").startswith("Bare text first.")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no markup", "<p>open", "<" * 5000, "<b>" * 5000 + "x", "<a href=\"never closed", "<!-- never closed", "<p title='a>b'>c</p>"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     got = [r.text for r in extract_text(df).orderBy("page_id").collect()]
     assert got[:4] == ["", "", "no markup", "open"] and got[5] == "x" and got[7:] == ["", "c"]
+    clashing = df.select("page_id", "html", F.lit(1).alias("text"))
+    assert extract_text(clashing).columns == ["page_id", "html", "text"] and extract_text(clashing.limit(0)).count() == 0
 
 
 def test_layouts_and_control_strings_come_back(spark):
