@@ -14,11 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .length_patterns import fitted_patterns
 from .storage import stored
 from .word_cache import WordCache
 
-# Lengths whose exact combinations the least-squares fit considers: the most frequent ones.
-FITTED_LENGTHS = 192
 # ASCII letters, then marks: the tokenizer's model can take such words without the search for their parts.
 PLAIN_WORD = re.compile(rb"([A-Za-z]*)([!-/:-@\[-`{-~]*)")
 NO_WORD = re.compile(rb"(?!)")
@@ -27,11 +26,11 @@ NUMBERED_AT_ONCE = 50_000
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordCache:
+def _word_ids(tokenizer_json: str, control_as_text: bool = False) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = control_as_text
     model, plain = tokenizer.model, PLAIN_WORD if _splits_plainly(tokenizer) else NO_WORD
 
     def encode(words: list[bytes]) -> list[bytes]:
@@ -65,13 +64,17 @@ def token_pieces(
     text_col: str = "text",
     end_id: int = 1,
     max_length: int = 4096,
+    control_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize whole texts and cut those over ``max_length`` tokens.
 
     Returns per piece: the id column, ``piece`` (from 0), ``start`` (tokens of
     the document before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit). ``end_id`` closes every document, so a null or empty text is one
-    piece of one token.
+    piece of one token. Repeated rows and ids are packed like any others.
+    A control string inside a text, such as ``<|endoftext|>``, gets its control
+    id as the tokenizer gives it, or with ``control_as_text`` the ids of its
+    characters.
 
     The tokenizer must drop white space between words; it defaults to
     ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names, and its text
@@ -83,7 +86,7 @@ def token_pieces(
     width = 4 * max_length
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_ids(tokenizer_json)
+        words = _word_ids(tokenizer_json, control_as_text)
         for batch in batches:
             rows = []
             for doc, found in zip(batch["id"], words.look_up(batch["text"]), strict=True):
@@ -96,61 +99,6 @@ def token_pieces(
     return source.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
 
 
-def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The x >= 0 with the least |a x - b|, by the active-set method; few of its entries are above 0."""
-    x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    for _ in range(3 * a.shape[0]):
-        pull = a.T @ (b - a @ x)
-        pull[active] = 0
-        best = int(np.argmax(pull))
-        if pull[best] <= 1e-9 * max(1.0, float(np.abs(b).max())):
-            break
-        active[best] = True
-        while True:
-            at = np.flatnonzero(active)
-            trial = np.linalg.lstsq(a[:, at], b, rcond=None)[0]
-            if (trial > 0).all():
-                x[:] = 0
-                x[at] = trial
-                break
-            falling = trial <= 0
-            step = np.min(x[at][falling] / np.maximum(x[at][falling] - trial[falling], 1e-300))
-            x[at] += step * (trial - x[at])
-            active[at[x[at] <= 1e-12]] = False
-            x[~active] = 0
-            if not active.any():
-                break
-    return x
-
-
-def fitted_patterns(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of two or three frequent lengths that fill a sequence exactly, with repeats.
-
-    The repeats are the non-negative least-squares fit to the histogram,
-    rounded down, and never use more pieces than there are.
-    """
-    lengths = sorted(sorted((n for n in counts if n < size), key=lambda n: (-counts[n], n))[:FITTED_LENGTHS])
-    row = {n: i for i, n in enumerate(lengths)}
-    patterns = [(a, size - a) for a in lengths if a <= size - a and size - a in row]
-    patterns += [(a, b, size - a - b) for i, a in enumerate(lengths) for b in lengths[i:] if b <= size - a - b and size - a - b in row]
-    if not patterns:
-        return []
-    matrix = np.zeros((len(lengths), len(patterns)))
-    for column, pattern in enumerate(patterns):
-        for n in pattern:
-            matrix[row[n], column] += 1
-    repeats = non_negative_least_squares(matrix, np.array([counts[n] for n in lengths], float))
-    left, out = dict(counts), []
-    for i in np.argsort(-repeats, kind="stable"):
-        pattern = patterns[i]
-        times = min([int(repeats[i]), *(left[n] // pattern.count(n) for n in pattern)])
-        if times > 0:
-            out.append((pattern, times))
-            for n in pattern:
-                left[n] -= times
-    return out
-
-
 def packing_plan(counts: dict[int, int], size: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
     """Sequences that hold all pieces of a length histogram, as (how many, ((length, copies), ...)).
 
@@ -158,11 +106,10 @@ def packing_plan(counts: dict[int, int], size: int) -> list[tuple[int, tuple[tup
     fullest sequences with room. All steps treat equal sequences as one, so
     the work depends on the number of distinct lengths, not of pieces.
     """
-    left, done = dict(counts), []
-    for pattern, times in fitted_patterns(counts, size):
-        done.append((times, tuple((n, pattern.count(n)) for n in sorted(set(pattern)))))
-        for n in pattern:
-            left[n] -= times
+    left, done = dict(counts), fitted_patterns(counts, size)
+    for times, held in done:
+        for n, copies in held:
+            left[n] -= times * copies
     free: dict[int, list[tuple[int, tuple[tuple[int, int], ...]]]] = {}
     rooms: list[int] = []
 

@@ -12,9 +12,10 @@ import pytest
 
 from stay_analytics.llm import substring_dedup
 from stay_analytics.llm.decontamination import drop_contaminated, find_benchmark_items
+from stay_analytics.llm.length_patterns import fitted_patterns, non_negative_least_squares
 from stay_analytics.llm.line_dedup import drop_shared_lines
 from stay_analytics.llm.minhash_dedup import near_duplicate_components
-from stay_analytics.llm.packing import pack_pieces, token_pieces
+from stay_analytics.llm.packing import pack_pieces, packing_plan, token_pieces
 from stay_analytics.llm.quality import classify_quality
 from stay_analytics.llm.suffix_array import suffix_array
 from stay_analytics.llm.token_counts import count_tokens, zipf_vocabulary
@@ -191,13 +192,48 @@ def test_empty_tables(docs):
     assert count_tokens(none).count() == 0
 
 
-def test_odd_words_have_the_tokenizers_own_ids(spark):
+@pytest.mark.parametrize("control_as_text", [False, True])
+def test_odd_words_have_the_tokenizers_own_ids(spark, control_as_text):
     from tokenizers import Tokenizer
 
     # Made-up words: contractions, marks around letters, control strings, accents and a very long word.
-    text = "Don't 'S's x'll, ''s .'s a.'s b'' I'm'' <|endoftext|> Áb É `'re' ' s. x_y_ \\ [] {|}~ ,'ve. a'" + " " + "Zq" * 5000
+    text = "<|endoftext|>. a<|endoftext|>B <|startoftext|> Don't 'S's x'll, ''s .'s a.'s b'' I'm'' <|endoftext|> Áb É `'re' ' s. x_y_ \\ [] {|}~ ,'ve. a'" + " " + "Zq" * 5000
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = control_as_text
     want = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
-    pieces = token_pieces(spark.createDataFrame([(7, text)], "doc_id long, text string")).orderBy("piece").collect()
+    pieces = token_pieces(spark.createDataFrame([(7, text)], "doc_id long, text string"), control_as_text=control_as_text).orderBy("piece").collect()
     assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == want
+
+
+def test_fitted_patterns_fill_sequences():
+    rng = np.random.default_rng(2)
+    for scale in (10, 1000):
+        lengths = np.minimum(rng.lognormal(4, 0.8, 300 * scale).astype(int) + 1, 512)
+        counts = {int(n): int(c) for n, c in zip(*np.unique(lengths, return_counts=True), strict=True)}
+        placed = Counter()
+        for times, held in fitted_patterns(counts, 512):
+            assert sum(n * copies for n, copies in held) == 512
+            placed.update({n: times * copies for n, copies in held})
+        assert all(placed[n] <= counts[n] for n in placed)
+        assert placed.total() > 0.6 * len(lengths)
+        plan = packing_plan(counts, 512)
+        held = Counter()
+        for times, parts in plan:
+            assert sum(n * copies for n, copies in parts) <= 512
+            held.update({n: times * copies for n, copies in parts})
+        assert held == counts
+        assert sum(times for times, _ in plan) <= lengths.sum() / 512 * 1.001 + 1
+
+
+def test_least_squares_repeats():
+    # Lengths 1, 1, 2 and 2, 2 fill 4; four pieces of length 1 and six of 2 need two of each.
+    patterns = np.array([[0, 1, 1, 2], [0, 0, 2, 2]])
+    found = non_negative_least_squares(patterns, np.array([0, 4, 6, 0, 0.0]), np.array([0, 1, 1, 1, 1.0]), np.zeros(2), steps=500)
+    assert np.allclose(found, [2, 2], atol=1e-3)
+
+
+def test_repeated_rows_are_packed(spark):
+    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 1), (None, None, 2)], "doc_id long, text string, sequence_id int")
+    rows = pack_pieces(token_pieces(docs)).collect()
+    assert sorted((r.length, r.offset) for r in rows)[0][0] == 1 and sum(r.length for r in rows) == 9
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 3
