@@ -7,17 +7,17 @@ import numpy as np
 # Pieces that one pattern may hold.
 MOST_PIECES = 8
 # Times that patterns are added to one fit, and steps of the solver after each.
-ADDITIONS, STEPS = 6, 100
+ADDITIONS, STEPS = 3, 60
 # Fits, each to what the ones before left over; the last one places under 2 % of it.
 FITS, WORTHWHILE = 8, 0.02
 
 
-def _best_sums(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every s the largest a[i] + b[s - i], and its i."""
+def _best_sums(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every s the largest a[i] + a[s - i] with i at most s / 2, and its i."""
     value, at = np.empty(len(a)), np.empty(len(a), np.int64)
     for s in range(len(a)):
-        sums = a[: s + 1] + b[s::-1]
-        at[s] = np.argmax(sums)
+        sums = a[: s // 2 + 1] + a[s - s // 2 : s + 1][::-1]
+        at[s] = sums.argmax()
         value[s] = sums[at[s]]
     return value, at
 
@@ -30,8 +30,8 @@ def _promising_patterns(pull: np.ndarray) -> np.ndarray:
     listed. A length of 0 stands for no piece.
     """
     size = len(pull) - 1
-    two, first_of_two = _best_sums(pull, pull)
-    four, half_of_four = _best_sums(two, two)
+    two, first_of_two = _best_sums(pull)
+    four, half_of_four = _best_sums(two)
 
     def pair(total: np.ndarray) -> np.ndarray:
         return np.stack([first_of_two[total], total - first_of_two[total]], axis=1)

@@ -170,8 +170,9 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
     wanted = kinds.join(mixed, "anchor").groupBy("sample.id", "sample.version").agg(
         F.collect_list(F.struct("anchor", "stretch", "sample.start", "sample.windows")).alias("wanted")
     )
+    of_sample = base["id"].eqNullSafe(wanted["id"]) & (base["version"] == wanted["version"])
     texts = stored(
-        base.join(wanted, ["id", "version"]).select("text", "wanted")
+        base.join(wanted, of_sample).select("text", "wanted")
         .mapInPandas(_cut_stretches(length), "anchor long, stretch long, text binary").dropDuplicates(["anchor", "stretch"])
         .join(mixed.select("anchor", "kinds"), "anchor"),
         "differing-stretches",

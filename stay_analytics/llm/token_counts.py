@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from .word_cache import WordCache
 # What an unknown character scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 WORD_START = "▁"
+# White space beyond ASCII, by which no text is split before.
+OTHER_BLANKS = re.compile("[\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 
 def zipf_vocabulary(model_file: str) -> tuple[tuple[str, float], ...]:
@@ -88,7 +91,12 @@ class UnigramCounter:
 @lru_cache(maxsize=1)
 def _counts(vocabulary: tuple[tuple[str, float], ...]) -> WordCache:
     counter = UnigramCounter(vocabulary)
-    return WordCache(lambda words: [counter.count(WORD_START + w.decode("utf-8", "surrogatepass")) for w in words])
+
+    def count(word: bytes) -> int:
+        parts = OTHER_BLANKS.split(word.decode("utf-8", "surrogatepass"))
+        return sum(counter.count(WORD_START + part) for part in parts if part)
+
+    return WordCache(lambda words: [count(w) for w in words])
 
 
 def count_tokens(
@@ -97,8 +105,8 @@ def count_tokens(
     """Add the number of unigram tokens of every whole text.
 
     ``vocabulary`` holds (piece, log-probability) pairs and defaults to
-    ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names. White space
-    separates words and is no token; a null or empty text has none. A column
+    ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names. White space,
+    as Unicode defines it, separates words and is no token; a null or empty text has none. A column
     named ``out_col`` is replaced.
 
     No row leaves its partition.

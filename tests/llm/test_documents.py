@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stay_analytics.llm import substring_dedup
 from stay_analytics.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -80,6 +81,16 @@ def test_repeated_substrings_equal_brute_force(docs, texts, monkeypatch, widest)
         assert (row.n_bytes, row.n_removed) == (len(d), int(gone.sum()))
 
 
+def test_strings_shared_with_rows_without_id(spark):
+    rng = random.Random(9)
+    shared = _text(rng, 80)
+    rows = [(None, _text(rng, 50) + shared + _text(rng, 50)), (1, _text(rng, 60) + " # " + shared + " # " + _text(rng, 20)), (2, "x" * 300), (2, "x" * 300)]
+    found = substring_dedup.drop_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 4
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in found}
+    assert got == {None: (0, 0), 1: (len(shared), 1), 2: (300, 1)}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     for letters in (1, 2, 200):
@@ -127,7 +138,7 @@ def test_pieces_fill_sequences_without_gaps(docs, texts):
     assert len(places) <= sum(p.length for p in pieces) / 4096 * 1.05 + 1
 
 
-def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
+def test_token_counts_equal_a_unigram_tokenizer(spark, docs, texts):
     import os
 
     from tokenizers import Tokenizer, models, pre_tokenizers
@@ -135,8 +146,11 @@ def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
     vocabulary = zipf_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     other = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], unk_id=0, byte_fallback=True))
     other.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
-    got = {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()}
-    assert got == {i: len(other.encode(t or "").ids) for i, t in texts.items()}
+    # Made-up texts with other white space, unknown characters and accents.
+    odd = {-1: "a\u00a0b\u3000c \u2003 d", -2: "\u00a0", -3: "名前 x名y \U0001f600\U0001f600 é ñandú", -4: "a\x1cb\u200bc"}
+    rows = spark.createDataFrame([(i, t, "en", "x", "y") for i, t in odd.items()], SCHEMA)
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs.union(rows).withColumn("n_tokens", F.lit("clash"))).collect()}
+    assert got == {i: len(other.encode(t or "").ids) for i, t in (texts | odd).items()}
 
 
 def test_quality_on_unseen_documents(spark):
