@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from .char_model import char_codes, grams, probabilities
 from .storage import stored
 from .toxic_words import toxicities
+from .word_cache import forget_words
 
 # Characters of text that a block holds at most, but for one long text.
 BLOCK_CHARS = 20_000_000
@@ -57,6 +58,7 @@ HELD_OUT = 4
 
 def _distinct_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The n-grams of each group of rows (lang, block) in a batch, with their counts."""
+    forget_words()
     for batch in batches:
         for (lang, block), rows in batch.groupby(["lang", "block"], sort=False):
             parts, waiting, size = [], [], 0
@@ -100,6 +102,7 @@ def longest_repeat(text: str) -> int:
 
 
 def _score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
+    forget_words()
     found, p = model["gram"].to_numpy(), model["p"].to_numpy()
     order = np.argsort(found)
     known, surprise = found[order], -np.log(p[order])

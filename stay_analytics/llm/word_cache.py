@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Any
 
 # Characters of text whose new words are computed in one call.
 CHARS_AT_ONCE = 1_000_000
+# Caches of this worker process; they outlive a task, so that the next one finds its words.
+_caches: list[weakref.ref] = []
+
+
+def forget_words() -> None:
+    """Free what earlier jobs cached in this worker process, for a task that needs the memory."""
+    for cache in _caches:
+        if (words := cache()) is not None:
+            words.clear()
 
 
 class WordCache(dict):
@@ -20,6 +30,7 @@ class WordCache(dict):
     def __init__(self, compute: Callable[[list[bytes]], list[Any]], limit: int = 1_000_000):
         super().__init__()
         self.compute, self.limit = compute, limit
+        _caches.append(weakref.ref(self))
 
     def look_up(self, texts: Iterable[str | None]) -> Iterator[list[Any]]:
         """Per text, the results of its words, which ASCII white space separates, in order."""

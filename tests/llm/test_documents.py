@@ -20,6 +20,7 @@ from stay_analytics.llm.packing import pack_pieces, packing_plan, token_pieces
 from stay_analytics.llm.quality import classify_quality
 from stay_analytics.llm.suffix_array import suffix_array
 from stay_analytics.llm.token_counts import count_tokens, zipf_vocabulary
+from stay_analytics.llm.word_cache import WordCache, forget_words
 
 SCHEMA = "doc_id long, text string, lang string, item string, n_lines string"
 
@@ -251,3 +252,12 @@ def test_repeated_rows_are_packed(spark):
     rows = pack_pieces(token_pieces(docs)).collect()
     assert sorted((r.length, r.offset) for r in rows)[0][0] == 1 and sum(r.length for r in rows) == 9
     assert len({(r.sequence_id, r.offset) for r in rows}) == 3
+
+
+def test_cached_words_can_be_freed():
+    asked = []
+    words = WordCache(lambda new: asked.extend(new) or [w.upper() for w in new], limit=3)
+    assert list(words.look_up(["a b a", None, "b c"])) == [[b"A", b"B", b"A"], [], [b"B", b"C"]] and len(words) == 3
+    assert list(words.look_up(["d a"])) == [[b"D", b"A"]] and asked == [b"a", b"b", b"c", b"d"]
+    forget_words()
+    assert not words and list(words.look_up(["a"])) == [[b"A"]]
